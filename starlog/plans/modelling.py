@@ -160,3 +160,28 @@ def kfold_lambda_selection(spark: SparkSession, folder: str, n_folds: int = 5) -
     # 41 rows: a global window over the tiny curve is fine
     out = cv.withColumn("chosen", F.row_number().over(order) == 1)
     return job.ws.save(out.select("lambda", "cv_rmse", "chosen"), "kfold_lambda_selection")
+
+
+def joint_bias_model(spark: SparkSession, folder: str, lam: float = 4.75) -> DataFrame:
+    """Movie and user effects minimizing the penalized squared error jointly on development rows."""
+    from starlog.operators.joint import fit_joint_biases
+    job = Job(spark, folder, "joint_bias_model")
+    _, movies, users, _ = fit_joint_biases(job.dev(), lam, job.ws)
+    out = movies.select(F.lit("movie_id").alias("effect"), "id", "b").unionByName(
+        users.select(F.lit("user_id").alias("effect"), "id", "b"))
+    return job.ws.save(out, "joint_biases")
+
+
+def validation_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned ratings labelled 'train', 'holdout' or 'returned'; writes the dev and validation tables."""
+    job = Job(spark, folder, "validation_holdout_split")
+    split = job.validation_split()
+    job.ws.save(job.dev(), "dev")
+    job.ws.save(job.holdout(), "validation")
+    return split
+
+
+def tuning_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Development rows with genres labelled by the 80/20 tuning split."""
+    job = Job(spark, folder, "tuning_holdout_split")
+    return job.tuning_split().select("user_id", "movie_id", "rating", "ts", "genres", "split")
