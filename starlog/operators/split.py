@@ -8,10 +8,11 @@ the keys themselves) are held out.
 Finding "the first k rows of a stratum" without a global sort: rows are
 counted per (stratum, first ``prefix_len`` hex digits of the hash), a table
 whose size is bounded by 4 * 16^prefix_len whatever the data size.  Cumulative
-counts over that table show, per stratum, which hash buckets lie wholly
-before the cut, wholly after it, and the one bucket the cut falls into.
-Only rows of that boundary bucket are ranked, in a window partitioned by
-(stratum, bucket).  The result does not depend on row order or partitioning.
+counts over that table give, per stratum, the one bucket the cut falls into
+(at most four (stratum, bucket, rows needed) entries, inlined as literals).
+Buckets before it are held out, buckets after it are not, and only rows of
+the edge buckets are ranked, in a window partitioned by (stratum, bucket).
+The result does not depend on row order or partitioning.
 
 Held-out rows whose key values (users, movies, ...) occur in no training
 row are labelled 'returned'; they belong to the training side.
@@ -51,6 +52,29 @@ def stratum_column(df: DataFrame, target: str, cuts: list[float] | None = None)
     return df.withColumn("_stratum", stratum.cast("int"))
 
 
+def edge_buckets(staged: DataFrame, fraction: float) -> dict[int, tuple[str, int]]:
+    """Per stratum, the hash bucket the holdout cut falls into and how many of
+    its rows are held out.
+
+    Works on the (stratum, bucket) count table, whose size is bounded by the
+    number of buckets, never by the data.  Strata with nothing to hold out
+    are absent.  The result has at most one entry per stratum.
+    """
+    frac = Decimal(str(fraction))
+    counts = staged.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
+    by_stratum = Window.partitionBy("_stratum")
+    before = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    edges = (
+        counts
+        .withColumn("_n", F.sum("_bn").over(by_stratum))
+        .withColumn("_k", F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(frac)).cast("long"))
+        .withColumn("_before", F.coalesce(F.sum("_bn").over(before), F.lit(0)).cast("long"))
+        .filter((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_bn") >= F.col("_k")))
+        .select("_stratum", "_bucket", (F.col("_k") - F.col("_before")).alias("_need"))
+    )
+    return {r["_stratum"]: (r["_bucket"], r["_need"]) for r in edges.collect()}
+
+
 def stratified_holdout(
     df: DataFrame,
     target: str,
@@ -59,35 +83,27 @@ def stratified_holdout(
     seed: str | int,
     prefix_len: int = 4,
 ) -> DataFrame:
-    """Add boolean ``_holdout``: the seeded first ceil(n * fraction) rows of each stratum."""
-    frac = Decimal(str(fraction))
+    """Add boolean ``_holdout``: the seeded first ceil(n * fraction) rows of each stratum.
+
+    Rows in buckets before their stratum's edge bucket are held out, rows
+    after it are not; only rows of the edge buckets (about n / 16^prefix_len
+    per stratum) are ranked by (hash, keys) in a window.
+    """
     staged = stratum_column(df, target).withColumn(
         "_h", seeded_md5(str(seed), *[F.col(k) for k in keys])
     ).withColumn("_bucket", F.substring(F.col("_h"), 1, prefix_len))
-
-    counts = staged.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    by_stratum = Window.partitionBy("_stratum")
-    before = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    plan = (
-        counts
-        .withColumn("_n", F.sum("_bn").over(by_stratum))
-        .withColumn("_k", F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(frac)).cast("long"))
-        .withColumn("_before", F.coalesce(F.sum("_bn").over(before), F.lit(0)).cast("long"))
-        .withColumn(
-            "_state",
-            F.when(F.col("_before") + F.col("_bn") <= F.col("_k"), F.lit("in"))
-            .when(F.col("_before") >= F.col("_k"), F.lit("out"))
-            .otherwise(F.lit("edge")),
-        )
-        .withColumn("_need", F.col("_k") - F.col("_before"))
-        .select("_stratum", "_bucket", "_state", "_need")
-    )
-    # the plan has at most (#strata * 16^prefix_len) rows: a bounded broadcast
-    labelled = staged.join(F.broadcast(plan), ["_stratum", "_bucket"], "inner")
-    settled = labelled.filter(F.col("_state") != "edge").withColumn("_holdout", F.col("_state") == "in")
-    edge_rows = labelled.filter(F.col("_state") == "edge")
+    edges = edge_buckets(staged, fraction)
+    edge_bucket = F.lit(None).cast("string")
+    need = F.lit(None).cast("long")
+    for stratum, (bucket, n_need) in sorted(edges.items()):
+        edge_bucket = F.when(F.col("_stratum") == stratum, F.lit(bucket)).otherwise(edge_bucket)
+        need = F.when(F.col("_stratum") == stratum, F.lit(n_need)).otherwise(need)
+    labelled = staged.withColumn("_edge", edge_bucket).withColumn("_need", need)
+    is_edge = F.coalesce(F.col("_bucket") == F.col("_edge"), F.lit(False))
+    settled = labelled.filter(~is_edge).withColumn(
+        "_holdout", F.coalesce(F.col("_bucket") < F.col("_edge"), F.lit(False)))
     rank = Window.partitionBy("_stratum", "_bucket").orderBy("_h", *keys)
-    edge = edge_rows.withColumn("_holdout", F.row_number().over(rank) <= F.col("_need"))
+    edge = labelled.filter(is_edge).withColumn("_holdout", F.row_number().over(rank) <= F.col("_need"))
     cols = df.columns + ["_holdout"]
     return settled.select(*cols).unionByName(edge.select(*cols))
 
@@ -100,6 +116,8 @@ def covered_holdout(
     fraction: float,
     seed: str | int,
     prefix_len: int = 4,
+    saver=None,
+    name: str = "split",
 ) -> DataFrame:
     """Stratified split with a ``split`` column: 'train', 'holdout' or 'returned'.
 
@@ -109,6 +127,9 @@ def covered_holdout(
     aggregated map-side first, and AQE broadcasts them when they are small.
     """
     flagged = stratified_holdout(df, target, keys, fraction, seed, prefix_len)
+    if saver is not None:
+        # written once: the train side and the coverage checks all read it
+        flagged = saver.save(flagged, f"{name}_flagged")
     train = flagged.filter(~F.col("_holdout"))
     held = flagged.filter(F.col("_holdout"))
     for i, col in enumerate(cover):

@@ -57,7 +57,7 @@ class Job:
         """Usable ratings labelled 'train', 'holdout' or 'returned' (90/10, seed 1)."""
         return self._memo("validation_split", lambda: covered_holdout(
             self.usable(), "rating", ["user_id", "movie_id"], ["user_id", "movie_id"],
-            VALIDATION_FRACTION, VALIDATION_SEED,
+            VALIDATION_FRACTION, VALIDATION_SEED, saver=self.ws, name="validation",
         ))
 
     def dev(self) -> DataFrame:
@@ -72,7 +72,7 @@ class Job:
             genres = self.catalog().select("movie_id", "genres")
             dev = self.dev().join(genres, "movie_id", "left").select("user_id", "movie_id", "rating", "ts", "genres")
             return covered_holdout(dev, "rating", ["user_id", "movie_id"], ["user_id", "movie_id", "genres"],
-                                   TUNING_FRACTION, TUNING_SEED)
+                                   TUNING_FRACTION, TUNING_SEED, saver=self.ws, name="tuning")
         return self._memo("tuning_split", build)
 
     def validation_model_rows(self) -> tuple[DataFrame, DataFrame]:

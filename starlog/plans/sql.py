@@ -264,3 +264,98 @@ SELECT s.user_id, s.movie_id, s.rating, mu + b1 + b2 + b3 + b4 + b5 AS pred""" +
 LEFT JOIN e3 ON s.time_phase IS NOT DISTINCT FROM e3.time_phase
 LEFT JOIN e4 ON s.genres IS NOT DISTINCT FROM e4.genres
 LEFT JOIN e5 ON s.days_i IS NOT DISTINCT FROM e5.days_i"""
+
+# the 80/20 tuning split of the dev rows, covering users, movies and genres
+TUNING_SPLIT_CTE = SPLIT_CTE + """,
+tdev AS (
+  SELECT v.user_id, v.movie_id, v.rating, v.ts, c.genres
+  FROM vsplit v LEFT JOIN movie_catalog c ON v.movie_id = c.movie_id
+  WHERE v.split <> 'holdout'
+),
+tcutvals AS (
+  SELECT DISTINCT unnest(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0])) AS c FROM tdev
+),
+tstrat AS (
+  SELECT d.*, 1 + (SELECT count(*) FROM tcutvals
+                   WHERE c > (SELECT min(c) FROM tcutvals) AND c < d.rating) AS stratum
+  FROM tdev d
+),
+tflagged AS (
+  SELECT *, row_number() OVER (PARTITION BY stratum
+                               ORDER BY md5('1234:' || user_id || ':' || movie_id), user_id, movie_id)
+            <= ceil(count(*) OVER (PARTITION BY stratum) * 0.2) AS hold
+  FROM tstrat
+),
+ttrain AS (SELECT * FROM tflagged WHERE NOT hold),
+tsplit AS (
+  SELECT f.user_id, f.movie_id, f.rating, f.ts, f.genres,
+         CASE WHEN NOT f.hold THEN 'train'
+              WHEN f.user_id IN (SELECT user_id FROM ttrain)
+               AND f.movie_id IN (SELECT movie_id FROM ttrain)
+               AND EXISTS (SELECT 1 FROM ttrain t WHERE t.genres IS NOT DISTINCT FROM f.genres) THEN 'holdout'
+              ELSE 'returned' END AS split
+  FROM tflagged f
+)"""
+
+TUNING_HOLDOUT_SPLIT_SQL = TUNING_SPLIT_CTE + """
+SELECT user_id, movie_id, rating, ts, genres, split FROM tsplit"""
+
+# all five models at 41 penalties on the tuning split; ages from the tuning rows' first ts
+LAMBDA_SWEEP_SQL = TUNING_SPLIT_CTE + CATALOG_CTE + """,
+tfirst AS (SELECT movie_id, min(ts) AS first_ts FROM tsplit GROUP BY movie_id),
+trows AS (
+  SELECT s.user_id, s.movie_id, s.rating, s.split, c.genres, c.time_phase,
+         CASE WHEN a <= 1000 THEN '1000' WHEN a <= 2000 THEN '2000' WHEN a <= 3000 THEN '3000'
+              WHEN a <= 4000 THEN '4000' WHEN a <= 5000 THEN '5000' WHEN a > 5000 THEN '6000' END AS days_i
+  FROM (SELECT s.*, CAST(round_even(CAST(s.ts - t.first_ts AS DOUBLE) / 86400, 0) AS BIGINT) AS a
+        FROM tsplit s LEFT JOIN tfirst t ON s.movie_id = t.movie_id) s
+  LEFT JOIN cat_phase c ON s.movie_id = c.movie_id
+),
+lams AS (SELECT i * 0.25 AS lam FROM range(0, 41) t(i)),
+fit AS (SELECT * FROM trows WHERE split = 'train'),
+score AS (SELECT * FROM trows WHERE split = 'holdout'),
+mu AS (SELECT avg(rating) AS mu FROM fit),
+e1 AS (SELECT lam, movie_id, sum(rating - mu) / (count(*) + lam) AS b1
+       FROM fit, mu, lams GROUP BY lam, movie_id),
+r1 AS (SELECT f.*, e1.lam, e1.b1 FROM fit f JOIN e1 ON f.movie_id = e1.movie_id),
+e2 AS (SELECT lam, user_id, sum(rating - mu - b1) / (count(*) + lam) AS b2 FROM r1, mu GROUP BY lam, user_id),
+r2 AS (SELECT r1.*, e2.b2 FROM r1 JOIN e2 ON r1.user_id = e2.user_id AND r1.lam = e2.lam),
+e3 AS (SELECT lam, time_phase, sum(rating - mu - b1 - b2) / (count(*) + lam) AS b3
+       FROM r2, mu GROUP BY lam, time_phase),
+r3 AS (SELECT r2.*, e3.b3 FROM r2 JOIN e3 ON r2.time_phase IS NOT DISTINCT FROM e3.time_phase AND r2.lam = e3.lam),
+e4 AS (SELECT lam, genres, sum(rating - mu - b1 - b2 - b3) / (count(*) + lam) AS b4
+       FROM r3, mu GROUP BY lam, genres),
+r4 AS (SELECT r3.*, e4.b4 FROM r3 JOIN e4 ON r3.genres IS NOT DISTINCT FROM e4.genres AND r3.lam = e4.lam),
+e5 AS (SELECT lam, days_i, sum(rating - mu - b1 - b2 - b3 - b4) / (count(*) + lam) AS b5
+       FROM r4, mu GROUP BY lam, days_i),
+preds AS (
+  SELECT s.rating, l.lam, mu + e1.b1 AS p1, mu + e1.b1 + e2.b2 AS p2, mu + e1.b1 + e2.b2 + e3.b3 AS p3,
+         mu + e1.b1 + e2.b2 + e3.b3 + e4.b4 AS p4, mu + e1.b1 + e2.b2 + e3.b3 + e4.b4 + e5.b5 AS p5
+  FROM score s CROSS JOIN lams l CROSS JOIN mu
+  LEFT JOIN e1 ON s.movie_id = e1.movie_id AND e1.lam = l.lam
+  LEFT JOIN e2 ON s.user_id = e2.user_id AND e2.lam = l.lam
+  LEFT JOIN e3 ON s.time_phase IS NOT DISTINCT FROM e3.time_phase AND e3.lam = l.lam
+  LEFT JOIN e4 ON s.genres IS NOT DISTINCT FROM e4.genres AND e4.lam = l.lam
+  LEFT JOIN e5 ON s.days_i IS NOT DISTINCT FROM e5.days_i AND e5.lam = l.lam
+),
+long AS (
+  SELECT 'M1' AS model, lam, rating, p1 AS p FROM preds UNION ALL
+  SELECT 'M2', lam, rating, p2 FROM preds UNION ALL
+  SELECT 'M3', lam, rating, p3 FROM preds UNION ALL
+  SELECT 'M4', lam, rating, p4 FROM preds UNION ALL
+  SELECT 'M5', lam, rating, p5 FROM preds
+),
+sweep AS (
+  SELECT model, CAST(lam AS DOUBLE) AS "lambda",
+         CASE WHEN count(*) FILTER (WHERE p IS NULL) = 0 THEN sqrt(avg((rating - p) ^ 2)) END AS rmse,
+         count(*) FILTER (WHERE p IS NULL) AS n_missing
+  FROM long GROUP BY model, lam
+)"""
+
+LAMBDA_SWEEP_ONLY_SQL = LAMBDA_SWEEP_SQL + """
+SELECT model, "lambda", rmse, n_missing FROM sweep"""
+
+BEST_LAMBDA_SQL = LAMBDA_SWEEP_SQL + """
+SELECT model, CASE WHEN rmse IS NOT NULL THEN "lambda" END AS "lambda", rmse FROM (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY rmse ASC NULLS LAST, "lambda" ASC) AS rn FROM sweep
+) WHERE rn = 1"""
