@@ -18,15 +18,18 @@ the real table sizes: effect tables of small keys (release phase, genre
 string, age bucket) are broadcast, while user and movie tables, which grow
 with the data, are left to AQE to broadcast or shuffle.
 
-The same code fits many penalties at once: with a list of L lambdas every
-effect table carries L columns ``b0..b{L-1}`` and the residuals are carried
-as L columns, so a penalty sweep costs one pass per effect instead of L.
+The same code fits many penalties at once: with a list of L lambdas each
+row carries its residuals as one array of L values, every effect table holds
+an array ``b`` of L effects, and residual updates are one ``zip_with``.
+Sums per key and penalty come from ``posexplode`` into a map-side combined
+aggregate, so a penalty sweep costs one pass per effect instead of L, and
+plans stay the same size whatever L is.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EFFECT_ORDER = ["movie_id", "user_id", "time_phase", "genres", "days_i"]
@@ -57,24 +60,20 @@ def global_mean(rows: DataFrame, label: str = "rating") -> float | None:
     return None if row is None else row["mu"]
 
 
-def _key_alias(j: int) -> str:
-    return f"_k{j}"
+def _attach(rows: DataFrame, effect: DataFrame, key: str, alias: str) -> DataFrame:
+    """Left-join an effect table's ``b`` array to rows on ``key`` (null-safe) as ``alias``."""
+    eff = effect.select(F.col("key").alias("_key"), F.col("b").alias(alias))
+    if key in SMALL_KEYS:
+        eff = F.broadcast(eff)
+    return rows.join(eff, rows[key].eqNullSafe(eff["_key"]), "left").drop("_key")
 
 
-def _b(j: int, l: int) -> str:
-    return f"_b{j}_{l}"
+def _minus(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x - y)
 
 
-def _attach(rows: DataFrame, effect: DataFrame, key: str, j: int, n_lambdas: int) -> DataFrame:
-    """Left-join effect table j (columns _kj, b0..) to rows on key, null-safe."""
-    eff = effect.select(
-        F.col("key").alias(_key_alias(j)),
-        *[F.col(f"b{l}").alias(_b(j, l)) for l in range(n_lambdas)],
-    )
-    if key in SMALL_KEYS:
-        eff = F.broadcast(eff)
-    joined = rows.join(eff, rows[key].eqNullSafe(eff[_key_alias(j)]), "left")
-    return joined.drop(_key_alias(j))
+def _plus(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x + y)
 
 
 class _DefaultSaver:
@@ -86,48 +85,62 @@ class _DefaultSaver:
         return self.ws.save(df, name)
 
 
+def shrunken_sums(rows: DataFrame, key: str, lambdas: list[float]) -> DataFrame:
+    """key, n, b: per key value, b[l] = sum(_r[l]) / (n + lambdas[l]).
+
+    ``posexplode`` turns each row's residual array into (pos, value) pairs that
+    a map-side combined aggregate sums per (key, pos); the second grouping
+    only reassembles arrays from (distinct keys x L) partial sums.
+    """
+    lams = F.array(*[F.lit(float(lam)) for lam in lambdas])
+    per_pos = (
+        rows.select(F.col(key).alias("key"), F.posexplode("_r").alias("pos", "r"))
+        .groupBy("key", "pos")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s"))
+    )
+    return (
+        per_pos.groupBy("key")
+        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("pos", "s"))).alias("_ps"))
+        .select(
+            "key", F.col("n").cast("long").alias("n"),
+            F.transform("_ps", lambda e: e["s"] / (F.col("n") + F.element_at(lams, e["pos"] + 1))).alias("b"),
+        )
+    )
+
+
 def fit_effects(rows: DataFrame, keys: list[str], lambdas: list[float], mu: float,
                 label: str = "rating", saver=None, name: str = "effect") -> list[DataFrame]:
     """Fit the sequential effects for every penalty in ``lambdas``.
 
-    Returns one table per key with columns key, n, b0..b{L-1}.
+    Returns one table per key with columns key, n, b (array of L effects).
     """
     saver = saver or _DefaultSaver(rows.sparkSession)
     n_l = len(lambdas)
-    current = rows.select(*sorted(set(keys) | {label})).withColumns(
-        {f"_r{l}": F.col(label) - F.lit(mu) for l in range(n_l)}
+    current = rows.select(
+        *sorted(set(keys) | {label}),
+        F.array_repeat((F.col(label) - F.lit(mu)).cast("double"), n_l).alias("_r"),
     )
     effects: list[DataFrame] = []
     cached: list[DataFrame] = []
     for j, key in enumerate(keys):
         if j > 0:
-            current = _attach(current, effects[j - 1], keys[j - 1], j - 1, n_l)
-            current = current.withColumns(
-                {f"_r{l}": F.col(f"_r{l}") - F.col(_b(j - 1, l)) for l in range(n_l)}
-            ).drop(*[_b(j - 1, l) for l in range(n_l)])
-            if keys[j - 1] not in SMALL_KEYS and j < len(keys):
+            current = _attach(current, effects[j - 1], keys[j - 1], "_bprev")
+            current = current.withColumn("_r", _minus(F.col("_r"), F.col("_bprev"))).drop("_bprev")
+            if keys[j - 1] not in SMALL_KEYS:
                 # the residuals after a large-key join are reused by every later step
                 current = current.persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(current)
-        agg = current.groupBy(F.col(key).alias("key")).agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(f"_r{l}").alias(f"_s{l}") for l in range(n_l)],
-        )
-        table = agg.select(
-            "key", "n",
-            *[(F.col(f"_s{l}") / (F.col("n") + F.lit(float(lam)))).alias(f"b{l}") for l, lam in enumerate(lambdas)],
-        )
-        effects.append(saver.save(table, f"{name}_{j}_{key}"))
+        effects.append(saver.save(shrunken_sums(current, key, lambdas), f"{name}_{j}_{key}"))
     for df in cached:
         df.unpersist()
     return effects
 
 
-def attach_effects(rows: DataFrame, keys: list[str], effects: list[DataFrame], n_lambdas: int) -> DataFrame:
-    """Rows with columns _b{j}_{l}, NULL when the key value was not fitted."""
+def attach_effects(rows: DataFrame, keys: list[str], effects: list[DataFrame]) -> DataFrame:
+    """Rows with array columns _b0.._b{m-1}, NULL when the key value was not fitted."""
     out = rows
     for j, (key, eff) in enumerate(zip(keys, effects)):
-        out = _attach(out, eff, key, j, n_lambdas)
+        out = _attach(out, eff, key, f"_b{j}")
     return out
 
 
@@ -154,12 +167,12 @@ class FittedAdditive:
 
     def transform(self, rows: DataFrame, pred_col: str = "pred", unseen: str = "null") -> DataFrame:
         """Add ``pred_col``; NULL when a key value was not fitted (or 0 with unseen='zero')."""
-        joined = attach_effects(rows, self.keys, self.effects, 1)
+        joined = attach_effects(rows, self.keys, self.effects)
         pred = F.lit(self.mu)
         for j in range(len(self.keys)):
-            b = F.col(_b(j, 0))
+            b = F.col(f"_b{j}")[0]
             pred = pred + (F.coalesce(b, F.lit(0.0)) if unseen == "zero" else b)
-        helper = [_b(j, 0) for j in range(len(self.keys))]
+        helper = [f"_b{j}" for j in range(len(self.keys))]
         return joined.withColumn(pred_col, pred).drop(*helper)
 
     def effect_table(self) -> DataFrame:
@@ -169,7 +182,7 @@ class FittedAdditive:
         for key, eff in zip(self.keys, self.effects):
             parts.append(eff.select(
                 F.lit(key).alias("effect"), F.col("key").cast("string").alias("key_value"),
-                F.col("b0").alias("b"), F.col("n").cast("long").alias("n"),
+                F.col("b")[0].alias("b"), F.col("n").cast("long").alias("n"),
             ))
         head = spark.createDataFrame([("mu", None, float(self.mu), int(self.n))], "effect string, key_value string, b double, n bigint")
         out = head
@@ -191,26 +204,32 @@ def sweep_errors(fit_rows: DataFrame, score_rows: DataFrame, keys: list[str],
     mu = global_mean(fit_rows, label)
     n_l = len(lambdas)
     effects = fit_effects(fit_rows, keys, lambdas, mu, label, saver, name)
-    joined = attach_effects(score_rows.select(*sorted(set(keys) | {label})), keys, effects, n_l)
-    aggs = []
+    joined = attach_effects(score_rows.select(*sorted(set(keys) | {label})), keys, effects)
+    # per model k, the array of squared errors over the penalties; NULL when a key is unseen
+    pred = F.array_repeat(F.lit(float(mu)), n_l)
+    per_model = []
     for k in range(1, len(keys) + 1):
-        missing = F.lit(False)
-        for j in range(k):
-            missing = missing | F.col(_b(j, 0)).isNull()
-        aggs.append(F.count_if(missing).alias(f"_m{k}"))
-        aggs.append(F.count_if(~missing).alias(f"_n{k}"))
-        for l in range(n_l):
-            pred = F.lit(mu)
-            for j in range(k):
-                pred = pred + F.col(_b(j, l))
-            aggs.append(F.sum(F.pow(F.col(label) - pred, 2)).alias(f"_e{k}_{l}"))
-    totals = joined.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(k).alias("k"), F.lit(float(lam)).alias("lambda"),
-            F.coalesce(F.col(f"_e{k}_{l}"), F.lit(0.0)).alias("sse"),
-            F.col(f"_n{k}").alias("n_scored"), F.col(f"_m{k}").alias("n_missing"),
+        pred = _plus(pred, F.col(f"_b{k - 1}"))
+        errors = F.transform(pred, lambda p: F.pow(F.col(label) - p, 2))
+        per_model.append(F.struct(F.lit(k).alias("k"), errors.alias("e")))
+    lams = F.array(*[F.lit(float(lam)) for lam in lambdas])
+    exploded = (
+        joined.select(F.explode(F.array(*per_model)).alias("m"))
+        .select(F.col("m.k").alias("k"), F.posexplode_outer("m.e").alias("pos", "e"))
+    )
+    scored = exploded.filter(F.col("pos").isNotNull()).groupBy("k", "pos").agg(
+        F.sum("e").alias("sse"), F.count(F.lit(1)).alias("n_scored"))
+    missing = exploded.filter(F.col("pos").isNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n_missing"))
+    n_k = len(keys)
+    grid = joined.sparkSession.range(n_k * n_l).select(
+        (F.floor(F.col("id") / n_l) + 1).cast("int").alias("k"), F.pmod(F.col("id"), n_l).cast("int").alias("pos"))
+    # the (k, pos) grid has len(keys) x L rows: every join here is on tiny tables
+    return (
+        grid.join(scored, ["k", "pos"], "left").join(missing, "k", "left")
+        .select(
+            "k", F.element_at(lams, F.col("pos") + 1).alias("lambda"),
+            F.coalesce("sse", F.lit(0.0)).alias("sse"),
+            F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"),
+            F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
         )
-        for k in range(1, len(keys) + 1) for l, lam in enumerate(lambdas)
-    ]
-    return totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    )

@@ -83,19 +83,29 @@ class IncrementalIngest:
                 return self.spark.createDataFrame([], "file_name string")
             raise
 
-    def pending_files(self, lines: DataFrame) -> list[str]:
-        """Names of delivered files not yet done, ascending (one name per file)."""
+    def pending_files(self, lines: DataFrame, max_files: int | None = None) -> DataFrame:
+        """file_name of each delivered file not yet done; the first ``max_files``
+        names in ascending order when a bound is given."""
         pending = lines.select("file_name").distinct().join(self.done_files(), "file_name", "left_anti")
-        return [r["file_name"] for r in pending.orderBy("file_name").collect()]
-
-    def run(self, lines: DataFrame, max_files: int | None = None) -> list[str]:
-        """Process up to ``max_files`` pending files; return the names processed."""
-        files = self.pending_files(lines)
         if max_files is not None:
-            files = files[:max_files]
-        if not files:
-            return []
-        batch = lines.filter(F.col("file_name").isin(files))
+            pending = pending.orderBy("file_name").limit(max_files)
+        return pending
+
+    def run(self, lines: DataFrame, max_files: int | None = None) -> int:
+        """Process the pending files (at most ``max_files``, lowest names first);
+        return how many files were processed.
+
+        Nothing passes through the driver: the pending set is an anti join
+        against the done markers, and a bounded selection (``max_files``
+        names) is broadcast to pick its lines.
+        """
+        selected = self.pending_files(lines, max_files)
+        selected = Workspace(self.spark, root=self._path("runs"), name="run").save(selected, "files")
+        n_files = selected.count()
+        if n_files == 0:
+            return 0
+        # a bounded selection is broadcast; an unbounded one is left to AQE
+        batch = lines.join(F.broadcast(selected) if max_files is not None else selected, "file_name", "left_semi")
         parsed = L.parse_rating_lines(batch)
         conf = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(conf, "static")
@@ -107,9 +117,9 @@ class IncrementalIngest:
              .parquet(self._path("quarantine")))
         finally:
             self.spark.conf.set(conf, previous)
-        self.spark.createDataFrame([(f,) for f in files], "file_name string").coalesce(1) \
-            .write.mode("append").parquet(self._path("done"))
-        return files
+        # marked done only after the rows are committed
+        selected.write.mode("append").parquet(self._path("done"))
+        return n_files
 
     def table(self) -> DataFrame:
         """The typed rows ingested so far (file_name read back as declared, not inferred)."""
@@ -117,11 +127,13 @@ class IncrementalIngest:
         return rows.select(*L.RATING_COLUMNS)
 
 
-def incremental_rating_ingest(spark: SparkSession, folder: str, files_per_run: int = 16) -> DataFrame:
-    """Ingest all rating deliveries in runs of ``files_per_run`` files; return the typed table."""
+def incremental_rating_ingest(spark: SparkSession, folder: str, first_run_files: int = 16) -> DataFrame:
+    """Ingest the rating deliveries in two runs: a first run bounded to the
+    ``first_run_files`` lowest file names (as if the job were stopped after
+    it), then a run that takes every file still pending; return the typed table."""
     ws = Workspace(spark, name="incremental_rating_ingest")
     ingest = IncrementalIngest(spark, ws.path("state"))
     lines = Job(spark, folder, "incremental_rating_ingest", ws).table("rating_lines")
-    while ingest.run(lines, files_per_run):
-        pass
+    ingest.run(lines, first_run_files)
+    ingest.run(lines)
     return ingest.table()

@@ -141,8 +141,8 @@ def score_requests_stream(spark: SparkSession, folder: str, state: str, mu: floa
     the appended predictions exactly-once.
     """
     req = table_stream(spark, folder, "score_requests", REQUESTS_SCHEMA, max_files)
-    bm = movie_effects.select(F.col("key").alias("movie_id"), F.col("b0").alias("_bm"))
-    bu = user_effects.select(F.col("key").alias("user_id"), F.col("b0").alias("_bu"))
+    bm = movie_effects.select(F.col("key").alias("movie_id"), F.col("b")[0].alias("_bm"))
+    bu = user_effects.select(F.col("key").alias("user_id"), F.col("b")[0].alias("_bu"))
     scored = req.join(bm, "movie_id", "left").join(bu, "user_id", "left").select(
         "request_id", "user_id", "movie_id",
         F.when(F.col("movie_id").isNotNull(),
