@@ -229,3 +229,28 @@ def test_archive_lines_round_trip(spark, tmp_path):
         ("one.zip", "movies.dat", 1, "﻿1::T (1995)::Drama\r"), ("one.zip", "movies.dat", 2, ""),
         ("two.zip", "more.dat", 1, "last line without newline"),
     ])
+
+
+def test_joint_biases_solve_the_penalized_least_squares(spark, tmp_path):
+    from starlog.operators.joint import fit_joint_biases
+    from starlog.session import Workspace
+
+    rng = np.random.default_rng(17)
+    n, lam = 500, 4.75
+    pdf = pd.DataFrame({"user_id": rng.integers(1, 40, n), "movie_id": rng.integers(1, 25, n),
+                        "rating": rng.choice([0.5, 1.5, 3.0, 4.0, 5.0], n)})
+    mu, movies, users, _ = fit_joint_biases(spark.createDataFrame(pdf), lam,
+                                            Workspace(spark, root=str(tmp_path), name="joint"))
+    m_ids, u_ids = sorted(pdf["movie_id"].unique()), sorted(pdf["user_id"].unique())
+    x = np.zeros((n, len(m_ids) + len(u_ids)))
+    x[np.arange(n), pdf["movie_id"].map({k: i for i, k in enumerate(m_ids)})] = 1
+    x[np.arange(n), len(m_ids) + pdf["user_id"].map({k: i for i, k in enumerate(u_ids)})] = 1
+    y = pdf["rating"].to_numpy() - pdf["rating"].mean()
+    b = np.linalg.solve(x.T @ x + lam * np.eye(x.shape[1]), x.T @ y)
+    assert mu == pytest.approx(pdf["rating"].mean())
+    got_m = {r["id"]: r["b"] for r in movies.collect()}
+    got_u = {r["id"]: r["b"] for r in users.collect()}
+    for i, k in enumerate(m_ids):
+        assert abs(got_m[k] - b[i]) <= 1e-5 + 1e-3 * abs(b[i])
+    for i, k in enumerate(u_ids):
+        assert abs(got_u[k] - b[len(m_ids) + i]) <= 1e-5 + 1e-3 * abs(b[len(m_ids) + i])
