@@ -64,21 +64,30 @@ def predict_age_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaderboard(job: Job, lambdas: list[float | None]) -> DataFrame:
-    """model, lambda, rmse, n_missing for the mean and the five additive models."""
-    rows = []
-    for k in range(6):
-        lam = lambdas[k]
-        preds = holdout_predictions(job, k, lam if lam is not None else 0.0)
-        rows.append(
-            rmse(preds).select(
-                F.lit(MODEL_LABELS[k]).alias("model"),
-                F.lit(lam).cast("double").alias("lambda"),
-                "rmse", "n_missing", F.lit(k).alias("_order"),
-            )
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    """model, lambda, rmse, n_missing for the mean and the five additive models.
+
+    ``lambdas`` holds None for the mean, then the penalty of M1..M5 (None
+    fits without a penalty).  Model k is the first k effects of the fixed
+    effect order, so one array-valued fit over the distinct penalties scores
+    every model: one aggregate per effect instead of one fit per model.
+    """
+    fit, score = job.validation_model_rows()
+    used = [0.0 if lam is None else float(lam) for lam in lambdas[1:]]
+    errors = sweep_errors(fit, score, EFFECT_ORDER, sorted(set(used)), saver=job.ws, name="leaderboard")
+    picks = job.spark.createDataFrame(
+        [(k, used[k - 1], MODEL_LABELS[k], lambdas[k], k) for k in range(1, 6)],
+        "k int, _lam double, model string, lambda double, _order int",
+    )
+    additive = errors.join(picks, (errors["k"] == picks["k"]) & (errors["lambda"] == picks["_lam"])).select(
+        "model", picks["lambda"],
+        F.when(F.col("n_missing") == 0, F.sqrt(F.try_divide(F.col("sse"), F.col("n_scored")))).alias("rmse"),
+        F.col("n_missing").cast("long"), "_order",
+    )
+    mean = rmse(holdout_predictions(job, 0, 0.0)).select(
+        F.lit(MODEL_LABELS[0]).alias("model"), F.lit(lambdas[0]).cast("double").alias("lambda"),
+        "rmse", "n_missing", F.lit(0).alias("_order"),
+    )
+    out = mean.unionByName(additive)
     return job.ws.save(out, "leaderboard").orderBy("_order").drop("_order")
 
 
@@ -96,7 +105,7 @@ def sweep_table(job: Job, lambdas: list[float] | None = None) -> DataFrame:
     out = errors.select(
         F.concat(F.lit("M"), F.col("k").cast("string")).alias("model"),
         F.col("lambda"),
-        F.when(F.col("n_missing") == 0, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse"),
+        F.when(F.col("n_missing") == 0, F.sqrt(F.try_divide(F.col("sse"), F.col("n_scored")))).alias("rmse"),
         F.col("n_missing").cast("long"),
     )
     return job.ws.save(out, "lambda_sweep")

@@ -122,10 +122,22 @@ def test_compare_models_ranks_seven_models(spark, data_dir):
     assert set(chosen["lambda"]) <= set(got["lambda"].dropna())
 
 
-def test_model_leaderboard_rmse_falls_with_each_effect(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_model_leaderboard_equals_each_models_holdout_error(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
     board = modelling.model_leaderboard(spark, folder).toPandas()
     assert len(board) == 6
+    jobs = [modelling.predict_global_mean, modelling.predict_movie_effect, modelling.predict_user_effect,
+            modelling.predict_phase_effect, modelling.predict_genre_effect, modelling.predict_age_effect]
+    assert list(board["lambda"].iloc[1:]) == modelling.DEFAULT_LAMBDAS and pd.isna(board["lambda"].iloc[0])
+    for row, job in zip(board.itertuples(), jobs):
+        preds = job(spark, folder).toPandas()
+        missing = int(preds["pred"].isna().sum())
+        assert row.n_missing == missing
+        if missing:
+            assert pd.isna(row.rmse)
+        else:
+            assert row.rmse == pytest.approx(np.sqrt(((preds["rating"] - preds["pred"]) ** 2).mean()), rel=1e-9)
     assert board["rmse"].iloc[0] > board["rmse"].iloc[2]
 
 
