@@ -21,9 +21,9 @@ with the data, are left to AQE to broadcast or shuffle.
 The same code fits many penalties at once: with a list of L lambdas each
 row carries its residuals as one array of L values, every effect table holds
 an array ``b`` of L effects, and residual updates are one ``zip_with``.
-Sums per key and penalty come from ``posexplode`` into a map-side combined
-aggregate, so a penalty sweep costs one pass per effect instead of L, and
-plans stay the same size whatever L is.
+Sums per key and penalty are L sums in one map-side combined aggregate, so
+a penalty sweep costs one pass per effect instead of L fits.  Scoring
+explodes each row's (model, penalty) errors into a small grouped sum.
 """
 
 from __future__ import annotations
@@ -88,23 +88,17 @@ class _DefaultSaver:
 def shrunken_sums(rows: DataFrame, key: str, lambdas: list[float]) -> DataFrame:
     """key, n, b: per key value, b[l] = sum(_r[l]) / (n + lambdas[l]).
 
-    ``posexplode`` turns each row's residual array into (pos, value) pairs that
-    a map-side combined aggregate sums per (key, pos); the second grouping
-    only reassembles arrays from (distinct keys x L) partial sums.
+    One grouped aggregate with a count and one sum per penalty, read straight
+    from the residual array: partial sums are combined map-side, so the
+    shuffle carries one row per key and task whatever the number of rows.
     """
-    lams = F.array(*[F.lit(float(lam)) for lam in lambdas])
-    per_pos = (
-        rows.select(F.col(key).alias("key"), F.posexplode("_r").alias("pos", "r"))
-        .groupBy("key", "pos")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s"))
+    agg = rows.groupBy(F.col(key).alias("key")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.col("_r")[l]).alias(f"_s{l}") for l in range(len(lambdas))],
     )
-    return (
-        per_pos.groupBy("key")
-        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("pos", "s"))).alias("_ps"))
-        .select(
-            "key", F.col("n").cast("long").alias("n"),
-            F.transform("_ps", lambda e: e["s"] / (F.col("n") + F.element_at(lams, e["pos"] + 1))).alias("b"),
-        )
+    return agg.select(
+        "key", F.col("n").cast("long").alias("n"),
+        F.array(*[F.col(f"_s{l}") / (F.col("n") + F.lit(float(lam))) for l, lam in enumerate(lambdas)]).alias("b"),
     )
 
 
