@@ -29,7 +29,11 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     timestamp with 0 < ts < 2100-01-01.
     """
     parts = F.transform(F.split(strip_bom(F.col("line")), "::"), strip_ws)
-    staged = lines.withColumn("_parts", parts)
+    # the split runs once per line: filters on the parsed fields (valid rows,
+    # quarantine) would otherwise be pushed below this projection and repeat
+    # it for every field they test, and Catalyst keeps filters on a
+    # generator's output above the generator
+    staged = lines.select(*lines.columns, F.explode(F.array(parts)).alias("_parts"))
     uid = positive_long(F.col("_parts")[0])
     mid = positive_long(F.col("_parts")[1])
     rating = decimal_number(F.col("_parts")[2])
@@ -82,7 +86,8 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_bom(F.regexp_replace(F.col("line"), "\r$", ""))
     parts = F.split(text, "::", 3)
-    staged = lines.withColumn("_parts", parts)
+    # evaluated once per line, as in parse_rating_lines
+    staged = lines.select(*lines.columns, F.explode(F.array(parts)).alias("_parts"))
     id_text = strip_ws(field_or_empty(F.col("_parts"), 1))
     movie_id = positive_long(id_text)
     reason = (
