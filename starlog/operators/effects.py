@@ -14,9 +14,9 @@ Every fit is one grouped aggregate per effect (combined map-side, so a very
 popular movie never gathers in one task) and a join of the fit rows to the
 effects fitted so far.  Each effect table is written to the run's workspace
 before the next step, which keeps plans linear and lets the optimizer see
-the real table sizes: effect tables of small keys (release phase, genre
-string, age bucket) are broadcast, while user and movie tables, which grow
-with the data, are left to AQE to broadcast or shuffle.
+the real table sizes: effect tables of fixed small keys (release phase, age
+bucket) are broadcast, while genre, user and movie tables, which grow with
+the data, are left to AQE to broadcast or shuffle by their measured size.
 
 The same code fits many penalties at once: with a list of L lambdas each
 row carries its residuals as one array of L values, every effect table holds
@@ -43,9 +43,11 @@ MODEL_LABELS = [
     "Movie effect, user effect, time phase effect, genre effect, age effect and reg",
 ]
 
-# Keys whose value sets are small by construction (8 periods, 6 buckets, the
-# genre strings of the catalogue): their effect tables are broadcast.
-SMALL_KEYS = {"time_phase", "days_i", "genres"}
+# Keys with a fixed, tiny value set (8 release periods, 6 age buckets): their
+# effect tables are always broadcast.  Genre strings grow with the catalogue,
+# so their table is left to Spark's size-checked broadcast (the saved table's
+# file size and AQE runtime statistics), with a shuffle join beyond it.
+SMALL_KEYS = {"time_phase", "days_i"}
 
 
 def lambda_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> list[float]:
