@@ -78,21 +78,25 @@ FEATURE_COLUMNS = [
 
 
 def rating_features(ratings: DataFrame, catalog: DataFrame,
-                    movie_origins: DataFrame | None = None,
-                    user_origins: DataFrame | None = None) -> DataFrame:
+                    saver=None) -> DataFrame:
     """Each rating with its time, catalogue attributes, ages and age buckets.
 
     Catalogue attributes come through a left join, so ratings of movies
-    missing from the catalogue keep NULL genres, years and phase.  Origins
-    default to the least ts of each movie and user in ``ratings``.
+    missing from the catalogue keep NULL genres, years and phase.  Ages count
+    from the least ts of each movie and user in ``ratings``.
+
+    All facts about a movie come in one table, so the log is joined once for
+    movies and once for users.  With a ``saver`` both tables are written
+    first; joins between plain tables are the ones whose hot keys AQE splits.
     """
-    if movie_origins is None:
-        movie_origins = first_rating(ratings, "movie_id")
-    if user_origins is None:
-        user_origins = first_rating(ratings, "user_id")
-    rows = ratings.join(catalog_attributes(catalog), "movie_id", "left")
-    rows = with_age(rows, movie_origins, "movie_id", "movie_age_days")
-    rows = with_age(rows, user_origins, "user_id", "user_age_days")
+    movies = first_rating(ratings, "movie_id").join(catalog_attributes(catalog), "movie_id", "left")
+    movies = movies.select("movie_id", "genres", "years", "time_phase", F.col("first_ts").alias("_movie_ts"))
+    users = first_rating(ratings, "user_id").select("user_id", F.col("first_ts").alias("_user_ts"))
+    if saver is not None:
+        movies, users = saver.save(movies, "movie_facts"), saver.save(users, "user_origins")
+    rows = ratings.join(movies, "movie_id", "left").join(users, "user_id", "left").select(
+        "*", elapsed_days(F.col("ts"), F.col("_movie_ts")).alias("movie_age_days"),
+        elapsed_days(F.col("ts"), F.col("_user_ts")).alias("user_age_days"))
     return rows.select(
         "user_id", "movie_id", "rating",
         to_timestamp(F.col("ts")).alias("rated_at"),
@@ -102,14 +106,19 @@ def rating_features(ratings: DataFrame, catalog: DataFrame,
     )
 
 
-def model_features(rows: DataFrame, catalog: DataFrame, movie_origins: DataFrame) -> DataFrame:
+def model_features(rows: DataFrame, catalog: DataFrame, movie_origins: DataFrame, saver=None,
+                   name: str = "movie_model_facts") -> DataFrame:
     """Rows (user_id, movie_id, rating, ts, ...) plus genres, time_phase and days_i.
 
     Movie ages are measured from ``movie_origins`` (fitted on the training
     rows), so scoring rows reuse the origin learned in fitting; a negative
     age falls in the first bucket, and a movie without an origin gets NULL.
+    A ``saver`` writes the facts about movies first, under ``name``, so that
+    AQE can split the join of a very popular movie.
     """
     attrs = catalog_attributes(catalog).select("movie_id", "genres", "time_phase")
-    out = rows.join(attrs, "movie_id", "left")
-    out = with_age(out, movie_origins, "movie_id", "_age")
-    return out.withColumn("days_i", movie_age_bucket(F.col("_age"))).drop("_age")
+    movies = attrs.join(movie_origins.select("movie_id", F.col("first_ts").alias("_first_ts")), "movie_id", "full")
+    if saver is not None:
+        movies = saver.save(movies, name)
+    out = rows.join(movies, "movie_id", "left")
+    return out.withColumn("days_i", movie_age_bucket(elapsed_days(F.col("ts"), F.col("_first_ts")))).drop("_first_ts")

@@ -33,9 +33,12 @@ def _max_change(new: DataFrame, old: DataFrame) -> float:
     return 0.0 if v is None else float(v)
 
 
-def fit_joint_biases(rows: DataFrame, lam: float, saver, tol: float = 1e-9,
+def fit_joint_biases(rows: DataFrame, lam: float, saver, tol: float = 1e-6,
                      max_iter: int = 500) -> tuple[float, DataFrame, DataFrame, int]:
-    """Returns (mu, movie effects (id, b), user effects (id, b), iterations)."""
+    """Returns (mu, movie effects (id, b), user effects (id, b), iterations).
+
+    Raises an error if the effects still move after ``max_iter`` steps.
+    """
     data = rows.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
     mu = float(data.agg(F.avg("rating")).first()[0])
     spark = rows.sparkSession
@@ -50,5 +53,7 @@ def fit_joint_biases(rows: DataFrame, lam: float, saver, tol: float = 1e-9,
         movies, users = new_movies, new_users
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"the effects still move by {change:g} after {max_iter} steps")
     data.unpersist()
     return mu, movies, users, it

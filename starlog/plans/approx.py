@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlog.operators.cleaning import usable_rows
 from starlog.plans.common import Job
 
 
-def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.03) -> DataFrame:
     """Estimated distinct raters per movie (HyperLogLog++, relative error ``rsd``).
 
     The sketch is merged map-side, so memory per movie stays bounded however
-    many raters a movie has.
+    many raters a movie has.  Repeated and superseded ratings do not change
+    who rated a movie, so the log is read once and never de-duplicated.
     """
     job = Job(spark, folder, "approx_distinct_raters")
-    return job.usable().groupBy("movie_id").agg(
+    return usable_rows(job.table("ratings")).groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("long").alias("est_users"))
 
 

@@ -51,7 +51,7 @@ class Job:
 
     def features(self) -> DataFrame:
         """The modelling feature table of every usable rating."""
-        return self._memo("rating_features", lambda: rating_features(self.usable(), self.catalog()))
+        return self._memo("rating_features", lambda: rating_features(self.usable(), self.catalog(), saver=self.ws))
 
     def validation_split(self) -> DataFrame:
         """Usable ratings labelled 'train', 'holdout' or 'returned' (90/10, seed 1)."""
@@ -83,13 +83,13 @@ class Job:
         """
         def build_fit():
             dev = self.dev()
-            return model_features(dev, self.catalog(), first_rating(dev, "movie_id"))
+            return model_features(dev, self.catalog(), first_rating(dev, "movie_id"), self.ws, "fit_movies")
 
         fit = self._memo("validation_fit_rows", build_fit)
 
         def build_score():
             origins = first_rating(self.dev(), "movie_id")
-            return model_features(self.holdout(), self.catalog(), origins)
+            return model_features(self.holdout(), self.catalog(), origins, self.ws, "score_movies")
 
         score = self._memo("validation_score_rows", build_score)
         return fit, score
@@ -103,7 +103,7 @@ class Job:
         def build():
             rows = self.tuning_split()
             origins = first_rating(rows, "movie_id")
-            return model_features(rows.drop("genres"), self.catalog(), origins)
+            return model_features(rows.drop("genres"), self.catalog(), origins, self.ws, "tuning_movies")
 
         rows = self._memo("tuning_model_rows", build)
         return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "holdout")

@@ -48,13 +48,11 @@ def user_age_buckets(spark: SparkSession, folder: str) -> DataFrame:
 def rating_features(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling feature table; also writes the per-movie and per-user side tables."""
     job = Job(spark, folder, "rating_features")
-    usable = job.usable()
-    movie_first = job.ws.save(feat.first_rating(usable, "movie_id"), "movie_first_rating")
-    user_first = job.ws.save(feat.first_rating(usable, "user_id"), "user_first_rating")
+    job.ws.save(feat.first_rating(job.usable(), "movie_id"), "movie_first_rating")
+    job.ws.save(feat.first_rating(job.usable(), "user_id"), "user_first_rating")
     job.ws.save(feat.release_phases(job.catalog()), "release_phase")
     job.ws.save(feat.genre_flags(job.catalog()), "genre_flags")
-    table = feat.rating_features(usable, job.catalog(), movie_first, user_first)
-    return job.ws.save(table, "rating_features")
+    return job.features()
 
 
 def count_by_age_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +74,15 @@ def mean_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
     return job.features().groupBy("years").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating"))
 
 
+def group_stats_per_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating with the count and mean rating of its genre combination; NULL genres are one group."""
+    job = Job(spark, folder, "group_stats_per_row")
+    rows = job.features().select("user_id", "movie_id", "rating", "genres")
+    groups = job.ws.save(rows.groupBy(F.col("genres").alias("_g")).agg(
+        F.count("*").alias("n"), F.avg("rating").alias("avRating")), "genre_stats")
+    return rows.join(groups, rows["genres"].eqNullSafe(groups["_g"])).drop("_g")
+
+
 def column_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Least and greatest release year, movie age and user age over the feature rows."""
     job = Job(spark, folder, "column_ranges")

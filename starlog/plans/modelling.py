@@ -160,7 +160,7 @@ def kfold_lambda_selection(spark: SparkSession, folder: str, n_folds: int = 5) -
         score = dev.filter(F.col("_fold") == f)
         errors = sweep_errors(fit, score, ["movie_id", "user_id"], grid, saver=job.ws, name=f"fold{f}")
         errors = errors.filter(F.col("k") == 2).select(
-            "lambda", F.sqrt(F.col("sse") / F.col("n_scored")).alias("fold_rmse"), F.lit(f).alias("fold"),
+            "lambda", F.sqrt(F.try_divide("sse", "n_scored")).alias("fold_rmse"), F.lit(f).alias("fold"),
         )
         errors = job.ws.save(errors, f"fold{f}_errors")
         per_fold = errors if per_fold is None else per_fold.unionByName(errors)

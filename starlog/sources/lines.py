@@ -84,7 +84,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     keeps any further '::'.  Missing fields are ''.  Lines whose id is not a
     positive integer get a ``reason``.
     """
-    text = strip_bom(F.regexp_replace(F.col("line"), "\r$", ""))
+    text = strip_bom(F.regexp_replace(F.col("line"), r"\r\z", ""))
     parts = F.split(text, "::", 3)
     # evaluated once per line, as in parse_rating_lines
     staged = lines.select(*lines.columns, F.explode(F.array(parts)).alias("_parts"))

@@ -14,19 +14,32 @@ each key's row from its latest batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table: ``folder/name`` as a directory of
-    delivered files, or the single file ``folder/name.parquet``."""
+    delivered files, or ``folder/name.parquet``.
+
+    Spark's own file system of the path is asked which of them is there, so
+    folders in HDFS or an object store work like local ones.  A table that is
+    in neither place is an error, not an empty stream.
+    """
     base = f"{folder.rstrip('/')}/{name}"
-    path = base if os.path.isdir(base) else base + ".parquet{,}"
+    if _exists(spark, base):
+        path = base
+    elif _exists(spark, base + ".parquet"):
+        path = base + ".parquet{,}"  # a glob, because a stream's path may not name one file
+    else:
+        raise FileNotFoundError(f"no table at {base} or {base}.parquet")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
