@@ -28,9 +28,10 @@ from starlog.llm.common import read_table
 # The split pattern that the rank files are meant for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-SLICE_BYTES = 8_000_000  # text held at once, unless one document is longer
-KNOWN_WORDS = 500_000  # encoded words that a worker remembers
+SLICE_BYTES = 4_000_000  # text held at once, unless one document is longer
+KNOWN_WORDS = 250_000  # encoded words that a worker remembers
 LONG_WORD = 128
+CONTRACTED = 40_000  # words in one recursive query
 
 CONTRACT_SQL = """
 WITH RECURSIVE parts(step, word, pos, tok, next, merged) AS (
@@ -83,7 +84,7 @@ class Codec:
         merges = pa.table({"pair": pair, "merged": merged.astype(np.int32)})
         # one character for each byte, so that SQL strings can hold any bytes
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in ranks]})
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "preserve_insertion_order": True})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "preserve_insertion_order": True})
         for name, rows in (("merges", merges), ("vocabulary", vocabulary)):
             self.sql.register("given", rows)
             self.sql.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -127,8 +128,8 @@ class Codec:
                 self.known[word] = self._long(octets)
             else:
                 rest.append((word, octets))
-        for at in range(0, len(rest), 100_000):
-            some = rest[at:at + 100_000]
+        for at in range(0, len(rest), CONTRACTED):
+            some = rest[at:at + CONTRACTED]
             self.known.update(zip((w for w, _ in some), self._contracted([o for _, o in some])))
 
     def _contracted(self, words: list[bytes]) -> Iterator[bytes]:
