@@ -14,26 +14,29 @@ from pyspark.sql import functions as F
 from starlog.session import Workspace
 
 
+TASK_LINKS = 500_000
+
+
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     """(node, component) for every point of ``links`` (a, b); component is its smallest reachable point.
 
     Repeated links count once.  Links from a point to itself or with a null
     end are left out, as are points that have no other links.
     """
-    pair = lambda a, b: [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
-    edges = workspace.save(links.where("a != b").select(*pair("a", "b")).distinct(), "links-0")
-    seen, turn = None, 0
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        seen, turn = state, turn + 1
+    edges = workspace.save(
+        links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links-0")
+    tasks = edges.count() // TASK_LINKS + 1  # a few links need no more tasks than that
+    save = lambda df, name: workspace.save(df.coalesce(tasks), name)
+    hangs_on = lambda: edges.groupBy("a").agg(F.count("*").alias("count"), F.lit(0).alias("up")).select("a", "count", "up").union(
+        edges.select("b", F.lit(0), F.lit(1)).distinct()).groupBy("a").agg(F.sum("count").alias("count"), F.sum("up").alias("up"))
+    turn = 0
+    # done when each point hangs on one other or holds others, but not both
+    while not hangs_on().where("count > 1 or count > 0 and up > 0").isEmpty():
+        turn += 1
         both = edges.union(edges.select("b", "a"))
-        low = workspace.save(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), f"large-{turn}")
-        edges = workspace.save(
-            both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(),
-            f"far-{turn}")
-        low = workspace.save(edges.groupBy("a").agg(F.min("b").alias("low")), f"small-{turn}")
+        low = save(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), f"large-{turn}")
+        edges = save(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")), f"far-{turn}")
+        low = save(edges.groupBy("a").agg(F.min("b").alias("low")), f"small-{turn}")
         hung = edges.join(low, "a").select("b", "low").where("b != low")
-        edges = workspace.save(hung.union(low).distinct().toDF("a", "b"), f"links-{turn}")
+        edges = save(hung.union(low).distinct().toDF("a", "b"), f"links-{turn}")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
