@@ -135,7 +135,7 @@ def find_personal_data(docs: DataFrame, workspace: Workspace, id_col: str = "doc
     same = F.exists("certain", lambda c: (c["kind"] == F.col("span.kind")) & _overlaps(c, F.col("span")))
     names = [c for c in each.columns if c.startswith("f_")]
     each = workspace.save(each.withColumn("label", same.cast("double")), "features")
-    added = _added(each, names)
+    added = _added(each, names, workspace)
     bare = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     certain = F.array_sort(F.transform("certain", bare))
     if added is None:
@@ -146,12 +146,12 @@ def find_personal_data(docs: DataFrame, workspace: Workspace, id_col: str = "doc
             .select("id", certain.alias("certain"), everything.alias("spans")))
 
 
-def _added(each: DataFrame, names: list[str]) -> DataFrame | None:
+def _added(each: DataFrame, names: list[str], workspace: Workspace) -> DataFrame | None:
     total, certain = each.agg(F.count("*"), F.sum("label")).first()
     if not total or certain in (0, total):
         return None
     draw = F.pmod(F.xxhash64("row", "span"), F.lit(1_000_000)) / 1_000_000
-    sample = each.where(draw < TRAINING_SPANS / total)
+    sample = workspace.save(each.where(draw < TRAINING_SPANS / total).coalesce(4), "sample")
     fold = F.pmod(F.xxhash64("span", "row"), F.lit(4))
     vectors = VectorAssembler(inputCols=names, outputCol="features")
     fitted = sample.where(fold > 0)
