@@ -19,6 +19,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,9 @@ from starlog.llm.common import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SLICE_BYTES = 4_000_000  # text held at once, unless one document is longer
-KNOWN_WORDS = 250_000  # encoded words that a worker remembers
+KNOWN_WORDS = 400_000  # encoded words that a worker remembers
 LONG_WORD = 128
-CONTRACTED = 40_000  # words in one recursive query
+CONTRACTED = 10_000  # words in one recursive query
 
 CONTRACT_SQL = """
 WITH RECURSIVE parts(step, word, pos, tok, next, merged) AS (
@@ -97,21 +98,37 @@ class Codec:
         the distinct stretches between spaces are split by the pattern once.
         Texts in which a space meets other white space are split as a whole.
         """
-        stretches = [text.split(" ") for text in texts]
-        distinct = set().union(*(s[1:] for s in stretches))
-        spaced = {s for s in distinct if not s or s[0].isspace()}
-        for i, s in enumerate(stretches):
-            if len(s) > 1 and spaced and not spaced.isdisjoint(s[1:]):
-                stretches[i] = [texts[i]]
-        distinct = list(distinct - spaced)
-        words = self.split(" " + " ".join(distinct)) if distinct else []
-        opening = {s[0]: self.split(s[0]) for s in stretches}
-        self._learn(set(words).union(*opening.values()))
-        octets = [self.known[w] for w in words]
-        start = [i for i, w in enumerate(words) if w[0] == " "]
-        ids = {s: b"".join(octets[i:j]) for s, i, j in zip(distinct, start, [*start[1:], None])}
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, opening[s[0]]), *map(ids.__getitem__, s[1:])]), "<u4")
-                for s in stretches]
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded, bounds = cut.values.dictionary_encode(), cut.offsets.to_numpy()
+        distinct, stretch, first = coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds[:-1]
+        text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        spaced = np.fromiter((not s or s[0].isspace() for s in distinct), bool, len(distinct))
+        inner = np.ones(len(stretch), bool)
+        inner[first] = False
+        whole = np.zeros(len(texts), bool)
+        whole[text[inner & spaced[stretch]]] = True
+        inner &= ~whole[text]
+        used = np.flatnonzero(np.bincount(stretch[inner], minlength=len(distinct)))
+        words = self.split("".join([" " + distinct[i] for i in used.tolist()]))
+        opening = [self.split(t if w else distinct[s]) for t, w, s in zip(texts, whole.tolist(), stretch[first].tolist())]
+        self._learn(set(words).union(*opening))
+
+        # the ids of every distinct stretch and then of every opening, and where each of them starts
+        octets = [self.known[w] for part in (words, *opening) for w in part]
+        ids = np.frombuffer(b"".join(octets), "<u4")
+        starts = [i for i, w in enumerate(words) if w[0] == " "]
+        starts = np.r_[starts, len(words) + np.cumsum([0, *map(len, opening)])].astype(np.int64)
+        place = np.cumsum([0, *map(len, octets)])[starts] // 4
+        number = np.zeros(len(distinct), np.int64)
+        number[used] = np.arange(len(used))
+        piece = number[stretch]
+        piece[first] = len(used) + np.arange(len(texts))
+        inner[first] = True
+        piece, text = piece[inner], text[inner]
+        length = np.diff(place)[piece]
+        end = np.cumsum(length)
+        found = ids[np.repeat(place[piece] - end + length, length) + np.arange(end[-1])]
+        return np.split(found, np.cumsum(np.bincount(text, length, len(texts)).astype(np.int64))[:-1])
 
     def _learn(self, words: set[str]) -> None:
         """Adds the ids of all words that are not known yet."""
