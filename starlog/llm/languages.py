@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starlog.llm.common import read_table
 
 UNKNOWN = "und"
+LANGUAGES = 10_000  # more labels than that are an error
 SAMPLE_TEXTS = 64  # labelled texts of each language, at most
 SAMPLE_CHARS = 600  # characters taken from each of them
 STRETCH = 256  # symbols parsed in one go; a longer text is many stretches
@@ -135,9 +136,12 @@ def sample_languages(labelled: DataFrame, lang: Column, text: Column, key: Colum
     """
     rows = labelled.select(lang.alias("lang"), text.alias("text"), F.xxhash64(key).alias("draw")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = rows.groupBy("lang").count()
+    sizes = rows.groupBy("lang").count().limit(LANGUAGES + 1).collect()
+    if len(sizes) > LANGUAGES:
+        raise ValueError(f"the column of labels holds more than {LANGUAGES} languages")
+    sizes = labelled.sparkSession.createDataFrame(sizes, "lang string, count long")
     share = F.lit(3.0 * texts) / F.col("count") * 2.0 ** 63  # draws are even over the whole range of a long
-    drawn = (rows.join(F.broadcast(sizes.limit(10_000)), "lang").where(F.abs(F.col("draw").cast("double")) <= share)
+    drawn = (rows.join(F.broadcast(sizes), "lang").where(F.abs(F.col("draw").cast("double")) <= share)
              .select("lang", "draw", F.substring("text", 1, chars).alias("text")))
     found: dict[str, list] = {}
     for row in drawn.distinct().collect():

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from starlog.llm import byte_pairs, chats, mixing, ngrams, personal_data
+from starlog.llm import byte_pairs, chats, languages, mixing, ngrams, personal_data
 from starlog.llm.common import read_table
 from starlog.llm.elias_fano import RisingSequence
 from starlog.llm.exact_search import exact_top_k, whole_numbers
@@ -94,6 +94,18 @@ def test_byte_pairs_equal_the_library_and_decode(docs):
         assert bytes(found[i].decoded) == (text or "").encode()
 
 
+def test_byte_pairs_of_texts_with_odd_spacing():
+    # random strings made up for the test
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = np.random.default_rng(5)
+    texts = ["", " ", "a\n b", "a \n b "] + ["".join(draw.choice(list(" \n\tab1'sé,\u3000\x85\x1f"), n)) for n in draw.integers(0, 40, 3000)]
+    codec = byte_pairs.Codec(ranks)
+    found = codec.encode(texts)
+    assert [x.tolist() for x in found] == [library.encode_ordinary(t) for t in texts]
+    assert codec.decode(found) == [t.encode() for t in texts]
+
+
 def test_ngram_scores_equal_the_formula(spark):
     texts = {1: "a b a b", 2: "A c", 3: None, 4: "b b z"}
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
@@ -150,6 +162,13 @@ def test_languages_of_unseen_documents(spark, data_dir, docs):
     assert {r.l.lang for r in docs.select(nothing(F.col("text")).alias("l")).collect()} == {"und"}
 
 
+def test_too_many_labels_are_an_error(spark, docs, monkeypatch):
+    monkeypatch.setattr(languages, "LANGUAGES", 1)
+    two = docs.where("doc_id in (3, 4, 5)").withColumn("lang", F.col("doc_id").cast("string"))
+    with pytest.raises(ValueError, match="languages"):
+        sample_languages(two, F.col("lang"), F.col("text"), F.col("doc_id"))
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     rows = [("p/LICENSE", "Released under the MIT License."), ("p/a/x.py", "code"), ("p/a/y.py", "# Licensed under the Apache License, Version 2.0.\ncode"),
             ("p/a/b/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("p/a/b/z.py", None), ("q/x.py", "a license to fail")]
