@@ -2,20 +2,21 @@
 
 Strict patterns with check sums find the certain cases, which always count.
 Wide generators propose more spans, overlapping ones included.  Boosted trees
-learn from format and context which proposals look like the certain cases,
-and a threshold for each kind, calibrated on proposals kept from training,
-selects those to add.
+learn from format and context to tell the certain cases, also when written in
+other ways, from proposals that fail a check.  A threshold for each kind,
+calibrated on examples kept from training, selects the proposals to add.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.llm.common import free_name, read_table
@@ -30,12 +31,16 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-WIDE = {
-    "email": r"(?:\G|(?<![^\s@<>,;]))[^\s@<>,;]{1,64}+\x20?(?:@|[(\[]at[)\]])\x20?[^\s@<>,;]{3,255}",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?:[.,][0-9]{1,3}){3}(?![0-9.])",
-    "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[\x20._-]?[0-9]{2,6}){2,4}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+|00)?[(]?[0-9]{1,4}[)]?(?:[\x20./()-]{1,2}[0-9]{2,5}){2,5}(?![0-9A-Za-z])",
-}
+WIDE = [
+    ("email", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}\x20?(?:@|[(\[]at[)\]])\x20?[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,9}+"),
+    ("ip", r"(?<![0-9.])[0-9]{1,3}(?:(?:[.,]|[(\[]\.[)\]])[0-9]{1,3}){3}(?!\.?[0-9])"),
+    ("card", r"(?<![0-9A-Za-z])[0-9]{4}(?:[\x20._-]?[0-9]{2,6}){2,4}(?![0-9A-Za-z])"),
+    ("card", r"(?<![0-9A-Za-z])[0-9]{12,19}+(?![0-9A-Za-z])"),  # also right after another number
+    ("phone", r"(?<![0-9A-Za-z])(?:\+|00)?[(]?[0-9]{1,4}[)]?(?:[\x20./()-]{1,2}[0-9]{2,5}){2,5}(?![0-9A-Za-z])"),
+]
+# Dates, lists of years and numbers with grouped thousands, which have as many digits as phone numbers.
+NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}[\x20./-].*|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}(?![0-9]).*"
+            r"|[1-9][0-9]{0,2}(?:\x20[0-9]{3})+|[1-9][0-9]{0,2}(?:\.[0-9]{3})+)$")
 CONTEXT = 24  # characters looked at on each side of a proposal
 CUES = {"email": "mail|contact", "ip": "ip|host|server|address", "card": "card|visa|pay", "phone": "phone|tel|call|fax|mobil"}
 TRAINING_SPANS = 20_000  # the bound on the sample that the trees are fitted on
@@ -67,6 +72,38 @@ def _valid(kind: str) -> Callable[[Column], Column]:
     }[kind]
 
 
+def _of_kind(span: Column, columns: dict[str, Column]) -> Column:
+    return reduce(lambda out, k: F.when(span["kind"] == KINDS.index(k), columns[k]).otherwise(out), KINDS, F.lit(None))
+
+
+def _plausible(span: Column, left: Column) -> Column:
+    """The check that a proposal must pass, however it is written; ``left`` is the text before it."""
+    hit, figures = span["hit"], _digits(span["hit"])
+    small = F.forall(F.split(hit, "[^0-9]+"), lambda part: part.cast("int") <= 255)
+    return _of_kind(span, {
+        "email": hit.rlike(r"\.\p{L}[\p{L}\p{N}-]+$"),
+        # numbers between commas are a list, unless the text speaks of an address
+        "ip": small & (~hit.contains(",") | F.lower(left).rlike(CUES["ip"])),
+        "card": F.length(figures).between(12, 19) & luhn(figures),
+        "phone": F.length(figures).between(9, 15) & ~hit.rlike(NO_PHONE),
+    })
+
+
+def _rewritten(span: Column) -> Column:
+    """A certain case in one of the ways that the strict patterns don't know, drawn by its hash."""
+    hit, draw = span["hit"], F.xxhash64(span["hit"])
+    pick = lambda *forms: F.get(F.array(*map(F.lit, forms)), F.pmod(draw, F.lit(4)).cast("int"))
+    # without the plus, and for half of the numbers without the country
+    bare = F.when(draw < 0, F.regexp_replace(hit, r"^\+[0-9]{1,3}[\x20.-]+|^\+", "")).otherwise(F.ltrim(hit, F.lit("+")))
+    return _of_kind(span, {
+        "email": F.replace(hit, F.lit("@"), pick(" (at) ", "(at)", "[at]", " [at] ")),
+        "ip": F.replace(hit, F.lit("."), pick("[.]", "(.)", "[.]", "(.)")),
+        "card": F.regexp_replace(_digits(hit), F.lit("([0-9]{4})(?=[0-9])"), pick("$1.", "$1_", "$1-", "$1 ")),
+        "phone": F.when(F.pmod(draw, F.lit(4)) == 0, bare).otherwise(
+            F.regexp_replace(F.ltrim(bare, F.lit("(")), F.lit("[^0-9]+"), pick("", "-", ".", " "))),
+    })
+
+
 def spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches as structs (start, kind, end, hit), in code points from 0; kind is its place in KINDS."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -100,13 +137,32 @@ def _features(span: Column, left: Column, right: Column) -> dict[str, Column]:
     return {f"f_{name}": F.coalesce(c.cast("double"), F.lit(-1.0)) for name, c in columns.items()}
 
 
-def _thresholds(scored: DataFrame) -> DataFrame:
-    """The lowest score of each kind from which on enough proposals are certain cases."""
-    steps = scored.groupBy("kind", F.floor(F.col("score") * 100).alias("step")).agg(F.avg("label").alias("share"), F.count("*").alias("n"))
-    above = Window.partitionBy("kind").orderBy(F.desc("step"))
-    right = F.sum(F.col("share") * F.col("n")).over(above) / F.sum("n").over(above)
-    return (steps.withColumn("right", right).where(F.col("right") >= PRECISION)
-            .groupBy("kind").agg((F.min("step") / 100).alias("threshold")))
+def _lowest(steps: list[Row]) -> float:
+    """The score down to which enough examples are right, with both labels taken as equally common."""
+    all_right, all_wrong = sum(s.right for s in steps), sum(s.wrong for s in steps)
+    if not all_wrong:
+        return 0.0  # nothing speaks against what passes the check
+    right = wrong = 0
+    limit, fails = 1.01, -1
+    for s in sorted(steps, key=lambda s: -s.step):
+        right, wrong = right + s.right, wrong + s.wrong
+        share, false = right / all_right, wrong / all_wrong
+        if share >= PRECISION * (share + false):
+            limit, fails = s.step / 100, -1
+        elif fails < 0:
+            fails = s.step
+    # no example speaks against scores between the last right step and the next wrong one
+    return limit if limit > 1 else min(limit, max(0.5, (fails + 1) / 100))
+
+
+def _thresholds(scored: DataFrame) -> dict[int, float]:
+    """The least score of an added proposal for each kind; one without certain examples takes that of all kinds."""
+    label = F.col("label")
+    steps = scored.groupBy("kind", F.floor(F.col("score") * 100).alias("step")).agg(
+        F.sum(label).alias("right"), F.sum(1 - label).alias("wrong")).collect()
+    shown = {s.kind for s in steps if s.right}
+    every = _lowest(steps) if shown else 0.5
+    return {k: _lowest([s for s in steps if s.kind == k]) if k in shown else every for k in range(len(KINDS))}
 
 
 def find_personal_data(docs: DataFrame, workspace: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,8 +170,8 @@ def find_personal_data(docs: DataFrame, workspace: Workspace, id_col: str = "doc
 
     ``spans`` holds the certain cases and the added ones, which overlap no
     other span.  Null and empty texts have none.  Repeated rows and null ids
-    are kept apart.  Without both certain and other proposals to learn from,
-    nothing is added.
+    are kept apart.  Without both certain and failed proposals to learn from,
+    all proposals that pass the check of their kind are added.
     """
     given = F.col(f"`{text_col}`").cast("string")
     # only texts with a digit or an at sign are kept for the patterns; most have neither
@@ -124,46 +180,49 @@ def find_personal_data(docs: DataFrame, workspace: Workspace, id_col: str = "doc
                     F.when(given.rlike(r"[0-9@]|[(\[]at[)\]]"), given).otherwise("").alias("text")), "texts")
     text = F.col("text")
     strict = F.flatten(F.array(*(F.filter(spans(text, k, STRICT[k]), _valid(k)) for k in KINDS)))
-    wide = F.flatten(F.array(*(spans(text, k, WIDE[k]) for k in KINDS)))
+    wide = F.array_distinct(F.flatten(F.array(*(spans(text, k, pattern) for k, pattern in WIDE))))
     around = lambda s: F.struct(
         s.alias("span"), F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("left"),
         F.substring(text, s["end"] + 1, F.lit(1)).alias("right"))
     rows = workspace.save(
         texts.select("id", "row", strict.alias("certain"), F.transform(wide, around).alias("proposals")), "proposals")
-    each = rows.select("row", "certain", F.explode("proposals").alias("p")).select(
-        "row", "certain", "p.span", *(c.alias(n) for n, c in _features(F.col("p.span"), F.col("p.left"), F.col("p.right")).items()))
-    same = F.exists("certain", lambda c: (c["kind"] == F.col("span.kind")) & _overlaps(c, F.col("span")))
+    each = rows.select("row", "certain", F.explode("proposals").alias("p")).select("row", "certain", "p.*")
+    span = F.col("span")
+    touches = lambda of: F.exists("certain", lambda c: of(c["kind"], span["kind"]) & _overlaps(c, span))
+    each = (each.withColumn("passes", F.coalesce(_plausible(span, F.col("left")), F.lit(False)))
+            .withColumn("same", touches(operator.eq)).withColumn("other", touches(operator.ne)))
+    # what passes and touches no certain case is not labelled: it may be added
+    label = F.when(F.col("same") & F.col("passes"), 1.0).when(~F.col("same") & (F.col("other") | ~F.col("passes")), 0.0)
+    each = each.withColumn("label", label).where(F.col("label").isNotNull() | ~F.col("same"))
+    forms = F.when(F.col("label") == 1, F.array(span["hit"], _rewritten(span))).otherwise(F.array(span["hit"]))
+    each = (each.withColumn("hit", F.explode(forms)).withColumn("span", span.withField("hit", F.col("hit")))
+            .select("row", "span", "label", *(c.alias(n) for n, c in _features(span, F.col("left"), F.col("right")).items())))
     names = [c for c in each.columns if c.startswith("f_")]
-    each = workspace.save(each.withColumn("label", same.cast("double")), "features")
+    each = workspace.save(each, "features")
     added = _added(each, names, workspace)
     bare = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     certain = F.array_sort(F.transform("certain", bare))
-    if added is None:
-        return rows.select("id", certain.alias("certain"), certain.alias("spans"))
     added = workspace.save(added, "added").withColumnRenamed("row", "of_row")
     everything = F.array_sort(F.concat(F.transform("certain", bare), F.coalesce(F.col("added"), F.array().cast("array<struct<start:int,kind:int,end:int>>"))))
     return (rows.join(added, F.col("row") == F.col("of_row"), "left")
             .select("id", certain.alias("certain"), everything.alias("spans")))
 
 
-def _added(each: DataFrame, names: list[str], workspace: Workspace) -> DataFrame | None:
-    total, certain = each.agg(F.count("*"), F.sum("label")).first()
-    if not total or certain in (0, total):
-        return None
+def _added(each: DataFrame, names: list[str], workspace: Workspace) -> DataFrame:
+    known, free = each.where(F.col("label").isNotNull()), each.where(F.col("label").isNull())
+    total = known.count()
     draw = F.pmod(F.xxhash64("row", "span"), F.lit(1_000_000)) / 1_000_000
-    sample = workspace.save(each.where(draw < TRAINING_SPANS / total).coalesce(4), "sample")
+    sample = workspace.save(known.where(draw < TRAINING_SPANS / max(total, 1)).coalesce(4), "sample")
     fold = F.pmod(F.xxhash64("span", "row"), F.lit(4))
     vectors = VectorAssembler(inputCols=names, outputCol="features")
     fitted = sample.where(fold > 0)
-    if fitted.agg(F.countDistinct("label")).first()[0] < 2:
-        return None
-    model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(vectors.transform(fitted))
-    scored = lambda df: model.transform(vectors.transform(df)).withColumn("score", vector_to_array("probability")[1])
-    limits = _thresholds(scored(sample.where(fold == 0)).select(F.col("span.kind").alias("kind"), "score", "label"))
-    free = each.where(~F.exists("certain", lambda c: _overlaps(c, F.col("span"))))
-    chosen = (scored(free).withColumn("kind", F.col("span.kind")).join(F.broadcast(limits), "kind")
-              .where(F.col("score") >= F.col("threshold"))
-              .select("row", F.struct((-F.col("score")).alias("cost"), "span.start", "span.kind", "span.end").alias("s")))
+    chosen = free.withColumn("score", F.lit(1.0))
+    if fitted.agg(F.countDistinct("label")).first()[0] == 2:
+        model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(vectors.transform(fitted))
+        scored = lambda df: model.transform(vectors.transform(df)).withColumn("score", vector_to_array("probability")[1])
+        limits = _thresholds(scored(sample.where(fold == 0)).select(F.col("span.kind").alias("kind"), "score", "label"))
+        chosen = scored(free).where(F.col("score") >= F.get(F.array(*(F.lit(limits[k]) for k in range(len(KINDS)))), F.col("span.kind")))
+    chosen = chosen.select("row", F.struct((-F.col("score")).alias("cost"), "span.start", "span.kind", "span.end").alias("s"))
     apart = F.aggregate(
         F.sort_array(F.collect_list("s")), F.array().cast("array<struct<start:int,kind:int,end:int>>"),
         lambda kept, s: F.when(F.exists(kept, lambda k: _overlaps(k, s)), kept).otherwise(
