@@ -4,7 +4,7 @@ Strict patterns with check sums find the certain cases, which always count.
 Wide generators propose more spans, overlapping ones included.  Boosted trees
 learn from format and context to tell the certain cases, also when written in
 other ways, from proposals that fail a check.  A threshold for each kind,
-calibrated on examples kept from training, selects the proposals to add.
+calibrated on all examples kept from training, selects the proposals to add.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}[\x20./-].*|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:
             r"|[1-9][0-9]{0,2}(?:\x20[0-9]{3})+|[1-9][0-9]{0,2}(?:\.[0-9]{3})+)$")
 CONTEXT = 24  # characters looked at on each side of a proposal
 CUES = {"email": "mail|contact", "ip": "ip|host|server|address", "card": "card|visa|pay", "phone": "phone|tel|call|fax|mobil"}
-TRAINING_SPANS = 20_000  # the bound on the sample that the trees are fitted on
+TRAINING_SPANS = 20_000  # the bound on the sample that the trees are fitted on, shared by kinds and labels
 PRECISION = 0.98
 
 
@@ -210,18 +210,22 @@ def find_personal_data(docs: DataFrame, workspace: Workspace, id_col: str = "doc
 
 def _added(each: DataFrame, names: list[str], workspace: Workspace) -> DataFrame:
     known, free = each.where(F.col("label").isNotNull()), each.where(F.col("label").isNull())
-    total = known.count()
-    draw = F.pmod(F.xxhash64("row", "span"), F.lit(1_000_000)) / 1_000_000
-    sample = workspace.save(known.where(draw < TRAINING_SPANS / max(total, 1)).coalesce(4), "sample")
-    fold = F.pmod(F.xxhash64("span", "row"), F.lit(4))
+    kind, label = F.col("span.kind"), F.col("label")
+    sizes = known.groupBy(kind.alias("kind"), "label").count().collect()
+    # at most half of each group is for fitting, so that every kind has examples left to calibrate on
+    share = F.lit(0.0)
+    for group in sizes:
+        part = min(0.5, TRAINING_SPANS / (2 * len(KINDS)) / group["count"])
+        share = F.when((kind == group.kind) & (label == group.label), part).otherwise(share)
+    fitting = F.pmod(F.xxhash64("row", "span"), F.lit(2 ** 40)) / 2 ** 40 < share
+    sample = workspace.save(known.where(fitting).coalesce(4), "sample")
     vectors = VectorAssembler(inputCols=names, outputCol="features")
-    fitted = sample.where(fold > 0)
     chosen = free.withColumn("score", F.lit(1.0))
-    if fitted.agg(F.countDistinct("label")).first()[0] == 2:
-        model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(vectors.transform(fitted))
+    if sample.agg(F.countDistinct("label")).first()[0] == 2:
+        model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(vectors.transform(sample))
         scored = lambda df: model.transform(vectors.transform(df)).withColumn("score", vector_to_array("probability")[1])
-        limits = _thresholds(scored(sample.where(fold == 0)).select(F.col("span.kind").alias("kind"), "score", "label"))
-        chosen = scored(free).where(F.col("score") >= F.get(F.array(*(F.lit(limits[k]) for k in range(len(KINDS)))), F.col("span.kind")))
+        limits = _thresholds(scored(known.where(~fitting)).select(kind.alias("kind"), "score", "label"))
+        chosen = scored(free).where(F.col("score") >= F.get(F.array(*(F.lit(limits[k]) for k in range(len(KINDS)))), kind))
     chosen = chosen.select("row", F.struct((-F.col("score")).alias("cost"), "span.start", "span.kind", "span.end").alias("s"))
     apart = F.aggregate(
         F.sort_array(F.collect_list("s")), F.array().cast("array<struct<start:int,kind:int,end:int>>"),

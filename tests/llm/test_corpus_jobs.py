@@ -165,6 +165,15 @@ def test_personal_data_in_other_forms_is_added(spark):
     assert found == {i: [hit] if hit else [] for i, (_, hit) in other.items()}
 
 
+def test_a_rare_kind_of_personal_data_is_added_too(spark, monkeypatch):
+    # addresses and numbers made up for the test
+    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 80)
+    rows = [(i, f"call +1 (344) 555-{1000 + i} on 2024-01-05 12:30") for i in range(1500)] + [(i, f"ann{i}@mail.example") for i in range(2000, 2004)]
+    table = spark.createDataFrame(rows + [(3000, "bob (at) host.example")], "doc_id long, text string")
+    found = personal_data.find_personal_data(table, Workspace(spark)).where("id = 3000").first()
+    assert [tuple(s) for s in found.spans] == [(0, 0, 21)]
+
+
 def test_languages_of_unseen_documents(spark, data_dir, docs):
     folder = os.path.join(data_dir, "sf0.01")
     truth = read_table(spark, folder, "documents").select("doc_id", "lang")
