@@ -1,15 +1,16 @@
 """Mixing sources to target weights by a proportionate fair schedule.
 
-Each source's documents form blocks of about equal size, and its weight gives
-every block a window: block j of a source with weight w may not start before
-slot floor(j / w) and must be placed before slot ceil((j + 1) / w).  Filling
-each slot with the released block of the earliest deadline meets all windows.
-After any number of slots, every source is then less than one block away from
-its target share.
-
-Weights are whole numbers of slots in a period, so the schedule repeats and
-only one period is worked out, by SQL functions over the list of sources.
-Placing a document takes its source's row of that schedule and one hash.
+Each source's documents form blocks of about equal size.  The sources are the
+leaves of a binary tree that joins the two lightest parts first.  At each node
+both sides take turns by their exact weights: block j of a side with share p
+comes when the side is due half a block more than j, at turn (j + 1/2) / p.
+Going up the tree, this gives each block a slot of its own.  The deviations
+from the target add up to less than two blocks for every source, after any
+number of slots, because the weights of the parts above a leaf grow at least
+like Fibonacci numbers.
+
+Only the tree of sources is made in one place.  A document's slot takes its
+source's way up the tree and one hash, whatever the length of the schedule.
 """
 
 from __future__ import annotations
@@ -22,58 +23,56 @@ from pyspark.sql import functions as F
 from starlog.llm.common import free_name, read_table
 from starlog.session import Workspace
 
-BLOCK_DOCS = 256
-SLOTS = 1024  # of a period, or four for each source if those are more
+BLOCK_DOCS = 128  # two blocks, the most that a source can be off, are 256 documents
+AFTER_ALL = 2 ** 62  # slots from here on are for sources without a weight
+UNITS = 2 ** 32  # of weight for the heaviest source
+WAY = "array<struct<own:bigint,both:bigint,first:int>>"
+PARTS = f"array<struct<units:bigint,leaves:array<struct<key:string,way:{WAY}>>>>"
 EVENNESS = 0.5  # default weights: a source's share of the documents to this power
 
 
-def _earliest_deadline_first(need: Column, slots: Column) -> Column:
-    """For each slot of a period the index of the source that fills it; ``need`` lists the slots each source gets."""
-    def fill(state: Column, slot: Column) -> Column:
-        done = state["done"]
-        open_blocks = F.transform(done, lambda count, i: F.when(
-            F.floor(count * slots / need[i]) <= slot,
-            F.struct(F.ceil((count + 1) * slots / need[i]).alias("deadline"), i.alias("i"))))
-        chosen = F.array_min(open_blocks)["i"]
-        return F.transform(F.array(chosen), lambda c: F.struct(
-            F.transform(done, lambda count, i: F.when(i == c, count + 1).otherwise(count)).alias("done"),
-            F.concat(state["order"], F.array(c)).alias("order")))[0]
+def _tree(parts: Column) -> Column:
+    """One part with all leaves, each with its way up: the units of its side and of both sides at every node."""
+    def join(state: Column, _: Column) -> Column:
+        def lightest(s: Column) -> Column:
+            both = s[0]["units"] + s[1]["units"]
+            up = lambda side, first: F.transform(side["leaves"], lambda leaf: F.struct(leaf["key"].alias("key"), F.concat(
+                leaf["way"], F.array(F.struct(side["units"].alias("own"), both.alias("both"), F.lit(first).alias("first")))).alias("way")))
+            joined = F.struct(both.alias("units"), F.concat(up(s[0], 1), up(s[1], 0)).alias("leaves"))
+            return F.concat(F.slice(s, 3, F.size(s)), F.array(joined)).cast(PARTS)
+        return F.transform(F.array(F.sort_array(state)), lightest)[0]
 
-    start = F.struct(F.transform(need, lambda _: F.lit(0).cast("long")).alias("done"),
-                     F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, fill, lambda state: state["order"])
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(parts) - 1), parts.cast(PARTS), join)[0]
+
+
+def slot_of(block: Column, way: Column) -> Column:
+    """The slot of a source's block in the whole schedule."""
+    whole = lambda x: x.cast("decimal(19,0)")
+    return F.aggregate(way, block.cast("long"), lambda turn, node: F.call_function(
+        "div", whole(turn * 2 + 1) * whole(node["both"]) - node["first"], whole(node["own"] * 2)))
 
 
 def source_schedule(sizes: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """One row for each source of ``sizes`` (key, documents): its blocks, weight and slots in each period.
+    """(key, weight, blocks, way) for each source of ``sizes`` (key, documents); weights add up to 1.
 
     ``weights`` maps keys to positive target weights of any sum.  Sources that
-    it does not name get none and come after all others, in one last period.
+    it does not name get none and come after all others.
     """
     if weights is None:
         target = F.pow("documents", F.lit(EVENNESS))
     else:
         given = F.from_json(F.lit(_json(weights)), "map<string,double>")
-        target = F.coalesce(given[F.col("key")], F.lit(0.0))
+        target = given[F.col("key")]
     everyone = Window.partitionBy()
-    number = F.col("sources")
-    shares = (sizes.withColumn("target", target).where("target > 0")
-              .withColumn("sources", F.count("*").over(everyone))
-              .withColumn("slots", F.greatest(F.lit(SLOTS).cast("long"), number * 4))
+    shares = (sizes.withColumn("target", target).where(F.col("target").isNotNull())
               .withColumn("weight", F.col("target") / F.sum("target").over(everyone))
-              .withColumn("exact", F.col("weight") * (F.col("slots") - number))
-              .withColumn("need", F.floor("exact") + 1))
-    left = F.col("slots") - F.sum("need").over(everyone)
-    turn = F.row_number().over(Window.orderBy(F.desc(F.col("exact") - F.floor("exact")), "key"))
-    shares = shares.withColumn("need", F.col("need") + F.when(turn <= left, 1).otherwise(0))
-    period = (shares.groupBy().agg(F.max("slots").alias("slots"),
-                                   F.sort_array(F.collect_list(F.struct("key", "need"))).alias("all"))
-              .withColumn("order", _earliest_deadline_first(F.col("all.need"), F.col("slots")))
-              .select("slots", F.posexplode("order").alias("slot", "i"), F.col("all")[F.col("i")]["key"].alias("key"))
-              .groupBy("key").agg(F.max("slots").alias("slots"), F.sort_array(F.collect_list("slot")).alias("own_slots")))
+              .withColumn("units", F.greatest(F.round(F.col("target") / F.max("target").over(everyone) * UNITS).cast("long"), F.lit(1))))
+    leaf = F.struct("units", F.array(F.struct("key", F.array().cast(WAY).alias("way"))).alias("leaves"))
+    ways = (shares.groupBy().agg(F.collect_list(leaf).alias("parts")).where(F.size("parts") > 0)
+            .select(F.explode(_tree(F.col("parts"))["leaves"]).alias("leaf")).select("leaf.*"))
     blocks = F.greatest(F.ceil(F.col("documents") / block_docs), F.lit(1))
-    return (sizes.join(shares.select("key", "weight"), "key", "left").join(period, "key", "left")
-            .select("key", "weight", "slots", "own_slots", blocks.alias("blocks")))
+    return (sizes.join(shares.select("key", "weight"), "key", "left").join(ways, "key", "left")
+            .select("key", "weight", blocks.alias("blocks"), "way"))
 
 
 def _json(weights: dict[str, float]) -> str:
@@ -100,11 +99,9 @@ def mixed(docs: DataFrame, workspace: Workspace, weights: dict[str, float] | Non
     rows = keyed.join(schedule.select(F.col("key").alias(key), F.struct("*").alias(plan)), key)
     p, draw = F.col(plan), F.xxhash64(F.col(f"`{key_col}`"), F.col(key))
     block = F.pmod(draw, p["blocks"])
-    turns = F.size(p["own_slots"])
-    slot = F.when(turns > 0, F.floor(block / turns) * p["slots"] + F.get(p["own_slots"], (block % turns).cast("int")))
-    after_all = F.lit(2 ** 62) + block
     return rows.withColumn(free_name(docs, "mix"), F.struct(
-        p["weight"].alias("weight"), block.alias("block"), F.coalesce(slot, after_all).alias("slot"), draw.alias("place"),
+        p["weight"].alias("weight"), block.alias("block"),
+        F.coalesce(slot_of(block, p["way"]), F.lit(AFTER_ALL) + block).alias("slot"), draw.alias("place"),
     )).drop(key, plan)
 
 

@@ -131,14 +131,20 @@ def test_rising_sequence_finds_successors(size, universe):
     assert (coded.find(wanted) == np.searchsorted(values, wanted)).all()
 
 
-def test_every_source_stays_within_a_block_of_its_share(spark, docs):
-    sizes = spark.createDataFrame([("=a", 9000), ("=b", 500), ("=c", 1)], "key string, documents long")
-    plan = mixing.source_schedule(sizes, {"=a": 5, "=b": 3, "=c": 1.7}).collect()
-    slots = sum(len(r.own_slots) for r in plan)
-    assert sorted(s for r in plan for s in r.own_slots) == list(range(slots))
-    for r in plan:
-        done = np.cumsum(np.isin(np.arange(slots), r.own_slots))
-        assert np.abs(done - np.arange(1, slots + 1) * len(r.own_slots) / slots).max() < 1
+def test_every_source_stays_within_256_documents_of_its_share(spark, docs):
+    for weights, blocks in (({"=a": 5, "=b": 3, "=c": 1.7}, 9000), ({"=0": 0.5} | {f"={i}": 0.5 / 299 for i in range(1, 300)}, 40)):
+        sizes = spark.createDataFrame([(k, math.ceil(blocks * w)) for k, w in weights.items()], "key string, documents long")
+        plan = mixing.source_schedule(sizes, weights, 1)
+        slots = (plan.select("key", "way", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+                 .select("key", mixing.slot_of(F.col("block"), F.col("way")).alias("slot")).toPandas())
+        assert slots.slot.is_unique and len(slots) == sum(math.ceil(blocks * w) for w in weights.values())
+        for r in plan.collect():
+            own = np.sort(slots.slot[slots.key == r.key].to_numpy())
+            assert r.weight == pytest.approx(weights[r.key] / sum(weights.values())) and len(own) == r.blocks
+            done = np.arange(r.blocks)
+            # just before and just after each of its blocks, a source is less than two blocks off its target
+            assert np.abs(done - own * r.weight).max() < 2 and np.abs(done + 1 - (own + 1) * r.weight).max() < 2
+    assert 2 * mixing.BLOCK_DOCS <= 256
     mixed = mixing.in_mixed_order(docs, Workspace(spark), 3)
     assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
 
