@@ -39,14 +39,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts the documents in an order that interleaves the sources at their target weights."""
+    """Gives the documents positions that interleave the sources at their target weights."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return in_mixed_order(docs, Workspace(spark, name="mixing"), partitions)
+    return in_mixed_order(docs, Workspace(spark, name="mixing"), partitions, "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document, with the number of bytes that they decode to."""
-    return encode_texts(docs).select(F.col("id").alias("doc_id"), "ids", F.octet_length("decoded").alias("n_bytes"))
+    """The token ids of each document, with the number of bytes that they decode to, sorted by position."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # files are not read in the order in which they were written
+    docs = docs.repartitionByRange(partitions, "position").sortWithinPartitions("position")
+    encoded = encode_texts(docs.withColumn("doc_id", F.struct("doc_id", "position")))
+    return encoded.select("id.doc_id", "id.position", "ids", F.octet_length("decoded").alias("n_bytes"))
 
 
 STAGES = [

@@ -105,12 +105,17 @@ def mixed(docs: DataFrame, workspace: Workspace, weights: dict[str, float] | Non
     )).drop(key, plan)
 
 
-def in_mixed_order(docs: DataFrame, workspace: Workspace, partitions: int, **options) -> DataFrame:
-    """The same rows, dealt over partitions and sorted so that reading them in order gives the mix."""
+def in_mixed_order(docs: DataFrame, workspace: Workspace, partitions: int, position: str | None = None, **options) -> DataFrame:
+    """The same rows, dealt over partitions and sorted so that reading them in order gives the mix.
+
+    Readers may take files in another order; sorting by the column that
+    ``position`` names, if given, restores the mix.
+    """
     mix = free_name(docs, "mix")
     rows = mixed(docs, workspace, **options)
     order = [F.col(mix)["slot"], F.col(mix)["place"]]
-    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).drop(mix)
+    rows = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    return (rows.withColumn(position, F.struct(*order)) if position else rows).drop(mix)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from starlog.llm import byte_pairs, chats, languages, mixing, ngrams, personal_data
 from starlog.llm.common import read_table
 from starlog.llm.elias_fano import RisingSequence
@@ -149,6 +150,17 @@ def test_every_source_stays_within_256_documents_of_its_share(spark, docs):
     assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_the_mixed_order_outlasts_encoding(spark):
+    rows = [(i, "word " * (i * i % 97), "b" if i % 5 else "a") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r.doc_id for r in mixing.mixed(table, Workspace(spark)).orderBy("mix.slot", "mix.place").collect()]
+    docs = Workspace(spark).save(corpus_pipeline.mix_sources(spark, table, ""), "mixed")
+    found = Workspace(spark).save(corpus_pipeline.encode(spark, docs, ""), "encoded")
+    assert [r.doc_id for r in found.orderBy("position").collect()] == order
+    files = found.select("position", "_metadata.file_name", F.col("_metadata.row_index").alias("at")).orderBy("file_name", "at").collect()
+    assert [r.position for r in files] == sorted(r.position for r in files) and len({r.file_name for r in files}) > 1
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # addresses and numbers made up for the test
     rows = [(1, "é ann@mail.example +1 (344) 555-6408 x"), (2, "card 4111 1111 1111 1111, host 10.0.0.7 or 999.1.1.1"), (3, None), (4, "a" * 50_000)]
