@@ -16,7 +16,7 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlog.llm.common import read_table
@@ -115,12 +115,32 @@ def rendered(turns: pd.Series, first: pd.Series, last: pd.Series, ends: pd.Serie
                         columns=["text", "merged", "relabelled", "inserted"])
 
 
+def _numbered(turns: DataFrame, workspace: Workspace) -> DataFrame:
+    """(conv_id, role, text, place): each row's place in its conversation, from 0.
+
+    All rows are sorted over the cluster, so a long conversation lies in several
+    pieces.  Rows are numbered in each piece and moved on by the pieces before.
+    """
+    order = ["unnumbered", "turn", "role", "text", "row"]
+    partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = turns.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text", F.monotonically_increasing_id().alias("row"))
+    pieces = workspace.save(rows.repartitionByRange(partitions, "conv_id", *order).withColumn("piece", F.spark_partition_id()), "pieces")
+    earlier = Window.partitionBy("conv_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    # only the first conversation of a piece can have begun in an earlier one
+    moved = (pieces.groupBy("conv_id", "piece").agg(F.count("*").alias("size")).withColumn("before", F.sum("size").over(earlier))
+             .where("before > 0").select(F.col("conv_id").alias("conv"), F.col("piece").alias("of_piece"), "before"))
+    inside = F.row_number().over(Window.partitionBy("conv_id", "piece").orderBy(*order))
+    return (pieces.withColumn("inside", inside)
+            .join(F.broadcast(moved), F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("piece") == F.col("of_piece")), "left")
+            .select("conv_id", "role", "text", (F.coalesce("before", F.lit(0)) + F.col("inside") - 1).alias("place")))
+
+
 def format_chats(turns: DataFrame, workspace: Workspace, part_turns: int = PART_TURNS) -> DataFrame:
     """Rendered chats of a table (conv_id, turn, role, text): one row for each part of a conversation.
 
-    A part holds the turns whose numbers fall in one range of ``part_turns``;
-    the texts of a conversation's parts, joined in order, are the whole chat.
-    Repeated rows count once.  Turns of one number are ordered by role and
+    A part holds up to ``part_turns`` turns in a row; the texts of a
+    conversation's parts, joined in order, are the whole chat.  Repeated rows
+    are kept, as different chats can hold equal turns.  Turns of one number are ordered by role and
     text, and turns without a number come last.  Null texts are empty, null or
     unknown roles are relabelled, and rows without a conv_id form one
     conversation.  ``<|`` in a text becomes ``< |``, so that no text can open
@@ -129,11 +149,9 @@ def format_chats(turns: DataFrame, workspace: Workspace, part_turns: int = PART_
     costs = F.pandas_udf(part_costs, "array<double>")
     states_of = F.pandas_udf(part_states, "array<struct<part:long,first:int,last:int,ends:boolean>>")
     text_of = F.pandas_udf(rendered, "text string, merged long, relabelled long, inserted long")
-    number = F.floor(F.col("turn") / part_turns)
-    row = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     parts = workspace.save(
-        turns.groupBy("conv_id", F.coalesce(number, F.lit(2 ** 62)).alias("part"))
-        .agg(F.sort_array(F.collect_set(row)).alias("turns")), "parts")
+        _numbered(turns, workspace).groupBy("conv_id", F.floor(F.col("place") / part_turns).alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")), "parts")
     chain = (parts.select("conv_id", "part", costs("turns").alias("costs")).groupBy("conv_id")
              .agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("parts")))
     states = workspace.save(

@@ -230,6 +230,15 @@ def test_chats_are_repaired_alike_in_parts(spark):
         assert turns == ["user", "assistant"] * (len(turns) // 2) and text.count("<|im_end|>") == len(opened)
 
 
+def test_parts_of_chats_are_bounded_and_keep_equal_turns(spark):
+    # turns made up for the test
+    rows = [(None, 0, "user", "Hi")] * 40 + [(None, None, "assistant", "Yes")] * 40 + [(1, None, "user", f"t{i}") for i in range(30)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chats.format_chats(table, Workspace(spark), 7).toPandas()
+    assert found.turns.max() == 7 and found.turns.sum() == len(rows) and len(found) == 12 + 5
+    assert "".join(found.text).count("Hi") == 40
+
+
 def test_digest_of_tokens(spark, data_dir):
     row = byte_pairs.tokenized_documents(spark, os.path.join(data_dir, "sf0.001")).first()
     text = read_table(spark, os.path.join(data_dir, "sf0.001"), "documents").where(F.col("doc_id") == row.doc_id).first().text
