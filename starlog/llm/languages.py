@@ -21,19 +21,18 @@ from pyspark.sql import functions as F
 from starlog.llm.common import read_table
 
 UNKNOWN = "und"
-LANGUAGES = 10_000  # more labels than that are an error
-SAMPLE_TEXTS = 64  # labelled texts of each language, at most
-SAMPLE_CHARS = 600  # characters taken from each of them
-STRETCH = 256  # symbols parsed in one go; a longer text is many stretches
+LANGUAGES = 1000  # more labels than that are an error
+SAMPLE_CHARS = 60_000  # of whole labelled texts for each language, at most
+SAMPLE_TEXTS = 256  # texts of each language that they are chosen from, or somewhat more
+STRETCH = 16_384  # symbols parsed in one go; a longer text is several stretches
 TOGETHER = 8_000_000  # characters parsed at once, unless one text is longer
-PAD, OTHER, GAP, FIRST = 0, 1, 2, 3
+OTHER, GAP, FIRST = 0, 1, 2
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """Transitions of the automaton that accepts every stretch of ``symbols``.
 
-    Row s holds the state after each symbol from state s; 0 is the start, and
-    as a target it means that there is no such transition.
+    Entry s maps each symbol that can follow state s to the state after it; 0 is the start.
     """
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -60,10 +59,37 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                     at = link[at]
                 link[target] = link[new] = copy
         last = new
-    table = np.zeros((len(step), width), np.int32)
-    for state, row in enumerate(step):
-        table[state, list(row)] = list(row.values())
-    return table
+    return step
+
+
+class Transitions:
+    """All transitions of an automaton in one table: rows lie shifted over each other so that no two entries meet.
+
+    Its size follows the number of transitions, however many symbols there are.
+    """
+
+    def __init__(self, step: list[dict[int, int]], width: int):
+        cells: list[int] = []
+        self.base = np.zeros(len(step), np.int64)
+        long_rows = sorted((s for s in range(len(step)) if len(step[s]) > 1), key=lambda s: -len(step[s]))
+        for rows in (long_rows, [s for s in range(len(step)) if len(step[s]) == 1]):  # single entries fill the holes
+            at = 0
+            for state in rows:
+                row, low = step[state], min(step[state])
+                while any(at + symbol - low < len(cells) and cells[at + symbol - low] >= 0 for symbol in row):
+                    at += 1
+                cells.extend([-1] * (at + max(row) - low + 1 - len(cells)))
+                for symbol, target in row.items():
+                    cells[at + symbol - low] = state << 32 | target
+                self.base[state] = at - low + width  # never negative
+        self.cells = np.array([-1] * width + cells + [-1] * width, np.int64)
+        self.first = np.zeros(width, np.int64)
+        self.first[list(step[0])] = list(step[0].values())
+
+    def after(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The state after each symbol, 0 where there is none."""
+        cell = self.cells[self.base[state] + symbol]
+        return np.where(cell >> 32 == state, cell & 0xFFFFFFFF, 0)
 
 
 class Detector:
@@ -82,7 +108,7 @@ class Detector:
                     self.symbol[ord(form)] = FIRST + i
         self.width = FIRST + len(letters)
         known = [self.symbols(text) for _, text in samples]
-        self.automata = [suffix_automaton(k.tolist(), self.width).ravel() for k in known]
+        self.automata = [Transitions(suffix_automaton(k.tolist()), self.width) for k in known]
         self.cost = np.array([math.log2(len(k) + 2) for k in known])
 
     def symbols(self, text: str) -> np.ndarray:
@@ -93,25 +119,22 @@ class Detector:
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """How many phrases each text needs in each language."""
-        symbols = [self.symbols(text) for text in texts]
-        stretches = np.array([-(-len(s) // STRETCH) for s in symbols])
-        grid = np.zeros((int(stretches.sum()), STRETCH), np.uint16)
-        flat, at = grid.reshape(-1), 0
-        for s, n in zip(symbols, stretches):
-            flat[at:at + len(s)] = s
-            at += n * STRETCH
-        grid = np.ascontiguousarray(grid.T)
-        text = np.repeat(np.arange(len(texts)), stretches)
-        out = np.zeros((len(texts), len(self.automata)))
-        for i, step in enumerate(self.automata):
-            state, count = np.zeros(grid.shape[1], np.int64), np.zeros(grid.shape[1], np.int64)
-            for symbol in grid:
-                after = step[state * self.width + symbol]
-                opened = (after == 0) | (state == 0)
-                count += opened & (symbol != PAD)
-                state = np.where(after == 0, step[symbol], after).astype(np.int64)
-            out[:, i] = np.bincount(text, count, len(texts))
-        return out
+        parts = [(i, s[at:at + STRETCH]) for i, text in enumerate(texts) for s in [self.symbols(text)] for at in range(0, len(s), STRETCH)]
+        parts.sort(key=lambda part: -len(part[1]))  # so that those not yet at their end come first
+        size = np.array([len(s) for _, s in parts], np.int64)
+        flat = np.concatenate([np.empty(0, np.uint16), *(s for _, s in parts)])
+        begin = np.cumsum(size) - size
+        state = np.zeros((len(self.automata), len(parts)), np.int64)
+        count = np.zeros_like(state)
+        for at in range(int(size[0]) if len(size) else 0):
+            going = int(np.searchsorted(-size, -at, "left"))
+            symbol = flat[begin[:going] + at]
+            for step, now, opened in zip(self.automata, state, count):
+                after = step.after(now[:going], symbol)
+                opened[:going] += (after == 0) | (now[:going] == 0)
+                now[:going] = np.where(after == 0, step.first[symbol], after)
+        text = np.array([i for i, _ in parts], np.int64)
+        return np.stack([np.bincount(text, c, len(texts)) for c in count], axis=1) if len(count) else np.zeros((len(texts), 0))
 
     def detect(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language, and by what share the runner-up needs more than it."""
@@ -128,25 +151,33 @@ def _detector(samples: tuple[tuple[str, str], ...]) -> Detector:
 
 
 def sample_languages(labelled: DataFrame, lang: Column, text: Column, key: Column,
-                     texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """A sample text for each language: the first ``chars`` characters of ``texts`` texts drawn by a hash of ``key``.
+                     chars: int = SAMPLE_CHARS, texts: int = SAMPLE_TEXTS) -> tuple[tuple[str, str], ...]:
+    """A sample for each language: whole texts drawn by a hash, up to ``chars`` characters together.
 
-    The bound on what is learned is texts * chars characters a language,
-    whatever the size of the table.  Rows without a label or letters don't count.
+    What is learned has this bound whatever the size of the table.  Longer
+    texts, and rows without a label or letters, are not drawn.  Equal rows count once.
     """
-    rows = labelled.select(lang.alias("lang"), text.alias("text"), F.xxhash64(key).alias("draw")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = labelled.select(lang.alias("lang"), text.alias("text"), F.xxhash64(key, text).alias("draw")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= chars))
     sizes = rows.groupBy("lang").count().limit(LANGUAGES + 1).collect()
     if len(sizes) > LANGUAGES:
         raise ValueError(f"the column of labels holds more than {LANGUAGES} languages")
-    sizes = labelled.sparkSession.createDataFrame(sizes, "lang string, count long")
-    share = F.lit(3.0 * texts) / F.col("count") * 2.0 ** 63  # draws are even over the whole range of a long
+    spark = labelled.sparkSession
+    sizes = spark.createDataFrame(sizes, "lang string, count long")
+    share = F.lit(float(texts)) / F.col("count") * 2.0 ** 63  # draws are even over the whole range of a long
     drawn = (rows.join(F.broadcast(sizes), "lang").where(F.abs(F.col("draw").cast("double")) <= share)
-             .select("lang", "draw", F.substring("text", 1, chars).alias("text")))
+             .groupBy("lang", "draw").agg(F.max(F.length("text")).alias("size")))
+    room: dict[str, int] = {}
+    chosen = []
+    for row in sorted(drawn.collect()):
+        room[row.lang] = room.get(row.lang, chars) - row.size
+        if room[row.lang] >= 0:
+            chosen.append((row.lang, row.draw))
+    picked = rows.join(F.broadcast(spark.createDataFrame(chosen, "lang string, draw long")), ["lang", "draw"]).distinct()
     found: dict[str, list] = {}
-    for row in drawn.distinct().collect():
+    for row in picked.collect():
         found.setdefault(row.lang, []).append((row.draw, row.text))
-    return tuple((name, "\n".join(t for _, t in sorted(found[name])[:texts])) for name in sorted(found))
+    return tuple((name, "\n".join(t for _, t in sorted(found[name]))) for name in sorted(found))
 
 
 def language_of(samples: tuple[tuple[str, str], ...]) -> Callable[[Column], Column]:
@@ -167,6 +198,8 @@ def language_of(samples: tuple[tuple[str, str], ...]) -> Callable[[Column], Colu
         lang, score = (np.concatenate(p) for p in zip(*parts))
         return pd.DataFrame({"lang": lang, "score": score})
 
+    detect = detect.asNondeterministic()  # a filter on the result must not make Spark parse each text twice
+
     def column(text: Column) -> Column:
         lettered = text.isNotNull() & text.rlike(r"\p{L}")
         found = detect(F.when(lettered, text).otherwise(""))
