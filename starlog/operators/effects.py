@@ -23,7 +23,7 @@ row carries its residuals as one array of L values, every effect table holds
 an array ``b`` of L effects, and residual updates are one ``zip_with``.
 Sums per key and penalty are L sums in one map-side combined aggregate, so
 a penalty sweep costs one pass per effect instead of L fits.  Scoring
-explodes each row's (model, penalty) errors into a small grouped sum.
+adds up each row's errors per model, again one sum per penalty.
 """
 
 from __future__ import annotations
@@ -104,17 +104,18 @@ def shrunken_sums(rows: DataFrame, key: str, lambdas: list[float]) -> DataFrame:
     )
 
 
-def fit_effects(rows: DataFrame, keys: list[str], lambdas: list[float], mu: float,
+def fit_effects(rows: DataFrame, keys: list[str], lambdas: list[float], mu: float | None,
                 label: str = "rating", saver=None, name: str = "effect") -> list[DataFrame]:
     """Fit the sequential effects for every penalty in ``lambdas``.
 
-    Returns one table per key with columns key, n, b (array of L effects).
+    Returns one table per key with columns key, n, b (array of L effects);
+    without rows, and so without a mean, the tables are empty.
     """
     saver = saver or _DefaultSaver(rows.sparkSession)
     n_l = len(lambdas)
     current = rows.select(
         *sorted(set(keys) | {label}),
-        F.array_repeat((F.col(label) - F.lit(mu)).cast("double"), n_l).alias("_r"),
+        F.array_repeat((F.col(label) - F.lit(mu or 0.0)).cast("double"), n_l).alias("_r"),
     )
     effects: list[DataFrame] = []
     cached: list[DataFrame] = []
@@ -151,7 +152,7 @@ class AdditiveModel:
     def fit(self, rows: DataFrame, saver=None, name: str = "effect") -> "FittedAdditive":
         mu = global_mean(rows, self.label)
         n = rows.count() if mu is not None else 0
-        effects = fit_effects(rows, self.keys, [self.lam], mu, self.label, saver, name) if mu is not None else []
+        effects = fit_effects(rows, self.keys, [self.lam], mu, self.label, saver, name)
         return FittedAdditive(self.keys, self.lam, mu, n, effects)
 
 
@@ -164,7 +165,7 @@ class FittedAdditive:
     def transform(self, rows: DataFrame, pred_col: str = "pred", unseen: str = "null") -> DataFrame:
         """Add ``pred_col``; NULL when a key value was not fitted (or 0 with unseen='zero')."""
         joined = attach_effects(rows, self.keys, self.effects)
-        pred = F.lit(self.mu)
+        pred = F.lit(self.mu).cast("double")
         for j in range(len(self.keys)):
             b = F.col(f"_b{j}")[0]
             pred = pred + (F.coalesce(b, F.lit(0.0)) if unseen == "zero" else b)
@@ -173,14 +174,14 @@ class FittedAdditive:
 
     def effect_table(self) -> DataFrame:
         """effect, key_value (text; NULL for the NULL group), b, n; first the 'mu' row."""
-        spark = self.effects[0].sparkSession if self.effects else None
+        spark = self.effects[0].sparkSession
         parts = []
         for key, eff in zip(self.keys, self.effects):
             parts.append(eff.select(
                 F.lit(key).alias("effect"), F.col("key").cast("string").alias("key_value"),
                 F.col("b")[0].alias("b"), F.col("n").cast("long").alias("n"),
             ))
-        head = spark.createDataFrame([("mu", None, float(self.mu), int(self.n))], "effect string, key_value string, b double, n bigint")
+        head = spark.createDataFrame([("mu", None, self.mu, self.n)], "effect string, key_value string, b double, n bigint")
         out = head
         for p in parts:
             out = out.unionByName(p)
@@ -202,30 +203,37 @@ def sweep_errors(fit_rows: DataFrame, score_rows: DataFrame, keys: list[str],
     effects = fit_effects(fit_rows, keys, lambdas, mu, label, saver, name)
     joined = attach_effects(score_rows.select(*sorted(set(keys) | {label})), keys, effects)
     # per model k, the array of squared errors over the penalties; NULL when a key is unseen
-    pred = F.array_repeat(F.lit(float(mu)), n_l)
+    pred = F.array_repeat(F.lit(mu or 0.0), n_l)
     per_model = []
     for k in range(1, len(keys) + 1):
         pred = _plus(pred, F.col(f"_b{k - 1}"))
         errors = F.transform(pred, lambda p: F.pow(F.col(label) - p, 2))
         per_model.append(F.struct(F.lit(k).alias("k"), errors.alias("e")))
+    # one row per model, and one map-side combined sum per penalty
+    sums = joined.select(F.explode(F.array(*per_model)).alias("m")).groupBy(F.col("m.k").alias("k")).agg(
+        F.count("m.e").alias("n_scored"), F.count_if(F.col("m.e").isNull()).alias("n_missing"),
+        *[F.coalesce(F.sum(F.col("m.e")[l]), F.lit(0.0)).alias(f"_s{l}") for l in range(n_l)])
+    models = joined.sparkSession.range(1, len(keys) + 1).select(F.col("id").cast("int").alias("k"))
     lams = F.array(*[F.lit(float(lam)) for lam in lambdas])
-    exploded = (
-        joined.select(F.explode(F.array(*per_model)).alias("m"))
-        .select(F.col("m.k").alias("k"), F.posexplode_outer("m.e").alias("pos", "e"))
-    )
-    scored = exploded.filter(F.col("pos").isNotNull()).groupBy("k", "pos").agg(
-        F.sum("e").alias("sse"), F.count(F.lit(1)).alias("n_scored"))
-    missing = exploded.filter(F.col("pos").isNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n_missing"))
-    n_k = len(keys)
-    grid = joined.sparkSession.range(n_k * n_l).select(
-        (F.floor(F.col("id") / n_l) + 1).cast("int").alias("k"), F.pmod(F.col("id"), n_l).cast("int").alias("pos"))
-    # the (k, pos) grid has len(keys) x L rows: every join here is on tiny tables
-    return (
-        grid.join(scored, ["k", "pos"], "left").join(missing, "k", "left")
-        .select(
-            "k", F.element_at(lams, F.col("pos") + 1).alias("lambda"),
-            F.coalesce("sse", F.lit(0.0)).alias("sse"),
-            F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"),
-            F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
-        )
-    )
+    sse = F.array(*[F.coalesce(f"_s{l}", F.lit(0.0)) for l in range(n_l)])
+    return models.join(sums, "k", "left").select(
+        "k", F.coalesce("n_scored", F.lit(0)).alias("n_scored"), F.coalesce("n_missing", F.lit(0)).alias("n_missing"),
+        F.posexplode(sse).alias("pos", "sse"),
+    ).select("k", F.get(lams, "pos").alias("lambda"), "sse", "n_scored", "n_missing")
+
+
+def nested_predictions(fit_rows: DataFrame, score_rows: DataFrame, keys: list[str], lambdas: list[float],
+                       saver=None, name: str = "nested") -> DataFrame:
+    """``score_rows`` with the predictions m1..mk of the nested models, the k-th at penalty ``lambdas[k - 1]``.
+
+    All models come from one fit over the distinct penalties.  A key value
+    that was not fitted adds nothing, so every prediction is a number.
+    """
+    mu = global_mean(fit_rows) or 0.0
+    used = sorted(set(map(float, lambdas)))
+    joined = attach_effects(score_rows, keys, fit_effects(fit_rows, keys, used, mu, saver=saver, name=name))
+    preds = {}
+    for k, lam in enumerate(lambdas, start=1):
+        effects = [F.coalesce(F.col(f"_b{j}")[used.index(float(lam))], F.lit(0.0)) for j in range(k)]
+        preds[f"m{k}"] = sum(effects, F.lit(mu))
+    return joined.withColumns(preds).drop(*[f"_b{j}" for j in range(len(keys))])

@@ -53,16 +53,20 @@ def with_age(rows: DataFrame, origins: DataFrame, key: str, age_col: str,
     return joined.withColumn(age_col, elapsed_days(F.col(ts_col), F.col("_first_ts"))).drop("_ok", "_first_ts")
 
 
-def movie_ages(ratings: DataFrame) -> DataFrame:
-    """user_id, movie_id, age_days, days_i for each rating."""
-    aged = with_age(ratings, first_rating(ratings, "movie_id"), "movie_id", "age_days")
-    return aged.select("user_id", "movie_id", "age_days", movie_age_bucket(F.col("age_days")).alias("days_i"))
+def movie_ages(ratings: DataFrame, saver) -> DataFrame:
+    """user_id, movie_id, rating, age_days, days_i for each rating.
+
+    The first times are written before the join: a very popular movie is then
+    a hot key between two plain tables, which AQE splits.
+    """
+    aged = with_age(ratings, saver.save(first_rating(ratings, "movie_id"), "movie_origins"), "movie_id", "age_days")
+    return aged.select("user_id", "movie_id", "rating", "age_days", movie_age_bucket(F.col("age_days")).alias("days_i"))
 
 
-def user_ages(ratings: DataFrame) -> DataFrame:
-    """user_id, movie_id, age_days, days_u for each rating."""
-    aged = with_age(ratings, first_rating(ratings, "user_id"), "user_id", "age_days")
-    return aged.select("user_id", "movie_id", "age_days", user_age_bucket(F.col("age_days")).alias("days_u"))
+def user_ages(ratings: DataFrame, saver) -> DataFrame:
+    """user_id, movie_id, rating, age_days, days_u for each rating."""
+    aged = with_age(ratings, saver.save(first_rating(ratings, "user_id"), "user_origins"), "user_id", "age_days")
+    return aged.select("user_id", "movie_id", "rating", "age_days", user_age_bucket(F.col("age_days")).alias("days_u"))
 
 
 def catalog_attributes(catalog: DataFrame) -> DataFrame:

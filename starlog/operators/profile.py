@@ -47,19 +47,21 @@ def mean_histogram(values: DataFrame, value: str, bins: int = 30) -> DataFrame:
     return out
 
 
-def value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """(group, value, c): how often each value occurs in each group."""
-    return rows.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+def value_counts(rows: DataFrame, group: str, value: str, times: str | None = None) -> DataFrame:
+    """(group, value, c): how often each value occurs in each group; a row counts ``times`` times if that is given."""
+    count = F.count(F.lit(1)) if times is None else F.sum(times)
+    return rows.filter(F.col(value).isNotNull()).groupBy(group, value).agg(count.alias("_c"))
 
 
-def box_stats(rows: DataFrame, group: str, value: str = "rating") -> DataFrame:
+def box_stats(rows: DataFrame, group: str, value: str = "rating", times: str | None = None) -> DataFrame:
     """Per group: n, whisker_low, q1, median, q3, whisker_high, n_outliers, mean.
 
     Quartiles interpolate linearly at position (n - 1) * p of the sorted
     values; whiskers are the most extreme values within 1.5 IQR of the
     quartiles; outliers lie outside the whiskers.  NULL groups form a group.
+    ``times`` names a column that tells how many ratings a row stands for.
     """
-    vc = value_counts(rows, group, value)
+    vc = value_counts(rows, group, value, times)
     w_group = Window.partitionBy(group)
     w_cum = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = (
@@ -99,9 +101,15 @@ def box_stats(rows: DataFrame, group: str, value: str = "rating") -> DataFrame:
     )
 
 
-def top_groups(rows: DataFrame, group: str, value: str = "rating", k: int = 10) -> DataFrame:
-    """The k groups with most rows (ties by group ascending): group, n, avRating, rank."""
-    stats = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("avRating"))
+def group_means(counts: DataFrame, group: str, value: str = "rating", times: str = "n", mean: str = "avg_rating") -> DataFrame:
+    """group, n and the mean value per group of rows that stand for ``times`` ratings each."""
+    n = F.sum(times)
+    return counts.groupBy(group).agg(n.alias("n"), (F.sum(F.col(value) * F.col(times)) / n).alias(mean))
+
+
+def top_groups(counts: DataFrame, group: str, value: str = "rating", k: int = 10) -> DataFrame:
+    """The k groups with most ratings (ties by group ascending) of a table of counts n: group, n, avRating, rank."""
+    stats = group_means(counts, group, value, mean="avRating")
     order = [F.col("n").desc(), F.col(group).asc_nulls_last()]
     top = stats.orderBy(*order).limit(k)
     # at most k rows: numbering them in one partition is cheap

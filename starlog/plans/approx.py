@@ -28,7 +28,7 @@ def approx_rating_quartiles(spark: SparkSession, folder: str, accuracy: int = 10
     """
     job = Job(spark, folder, "approx_rating_quartiles")
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75], accuracy)
-    return job.features().groupBy("time_phase").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    return job.catalogued().groupBy("time_phase").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "time_phase", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.operators.cleaning import usable_ratings
-from starlog.operators.features import first_rating, model_features, rating_features
+from starlog.operators.features import catalog_attributes, first_rating, model_features, rating_features
 from starlog.operators.split import covered_holdout
 from starlog.session import Workspace
 from starlog.sources import tables
@@ -53,6 +53,21 @@ class Job:
         """The modelling feature table of every usable rating."""
         return self._memo("rating_features", lambda: rating_features(self.usable(), self.catalog(), saver=self.ws))
 
+    def catalogued(self) -> DataFrame:
+        """Usable ratings with genres, years and time_phase; not written, for jobs that read them once."""
+        ratings = self._cache.get("usable_ratings", usable_ratings(self.table("ratings")))
+        return ratings.join(catalog_attributes(self.catalog()), "movie_id", "left")
+
+    def rating_counts(self) -> DataFrame:
+        """movie_id, rating, n, genres, years, time_phase: how often each movie got each rating.
+
+        A movie has ten rows at most, so what depends on the movie and the
+        rating alone is counted here, before the catalogue is joined.
+        """
+        ratings = self._cache.get("usable_ratings", usable_ratings(self.table("ratings")))
+        counts = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+        return counts.join(catalog_attributes(self.catalog()), "movie_id", "left")
+
     def validation_split(self) -> DataFrame:
         """Usable ratings labelled 'train', 'holdout' or 'returned' (90/10, seed 1)."""
         return self._memo("validation_split", lambda: covered_holdout(
@@ -70,7 +85,8 @@ class Job:
         """Dev rows with genres, labelled by an 80/20 split (seed 1234) covering users, movies and genres."""
         def build():
             genres = self.catalog().select("movie_id", "genres")
-            dev = self.dev().join(genres, "movie_id", "left").select("user_id", "movie_id", "rating", "ts", "genres")
+            # the split reads its rows several times
+            dev = self.ws.save(self.dev().join(genres, "movie_id", "left").select("user_id", "movie_id", "rating", "ts", "genres"), "dev_genres")
             return covered_holdout(dev, "rating", ["user_id", "movie_id"], ["user_id", "movie_id", "genres"],
                                    TUNING_FRACTION, TUNING_SEED, saver=self.ws, name="tuning")
         return self._memo("tuning_split", build)

@@ -25,10 +25,10 @@ def _save(job: Job):
 
 def holdout_predictions(job: Job, n_effects: int, lam: float) -> DataFrame:
     """Holdout rows with ``pred`` from the first ``n_effects`` effects fitted on dev rows."""
-    fit, score = job.validation_model_rows()
     if n_effects == 0:
-        mu = global_mean(fit)
-        return score.select("user_id", "movie_id", "rating", F.lit(mu).cast("double").alias("pred"))
+        mu = global_mean(job.dev())
+        return job.holdout().select("user_id", "movie_id", "rating", F.lit(mu).cast("double").alias("pred"))
+    fit, score = job.validation_model_rows()
     model = AdditiveModel(EFFECT_ORDER[:n_effects], lam).fit(fit, saver=job.ws, name=f"m{n_effects}")
     return model.transform(score).select(*PRED_COLUMNS)
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlog.operators.features import movie_ages, user_ages
 from starlog.operators.profile import box_stats, mean_histogram, top_groups
 from starlog.plans.common import Job
+from starlog.plans.features import feature_ranges
 
 
 def _entity_histogram(job: Job, key: str) -> DataFrame:
@@ -28,21 +30,23 @@ def user_mean_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_stats_by_phase(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of ratings per release period."""
-    return box_stats(Job(spark, folder, "box_stats_by_phase").features(), "time_phase")
+    return box_stats(Job(spark, folder, "box_stats_by_phase").rating_counts(), "time_phase", times="n")
 
 
 def box_stats_by_movie_age(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of ratings per movie-age bucket."""
-    return box_stats(Job(spark, folder, "box_stats_by_movie_age").features(), "days_i")
+    job = Job(spark, folder, "box_stats_by_movie_age")
+    return box_stats(movie_ages(job.usable(), job.ws), "days_i")
 
 
 def box_stats_by_user_age(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of ratings per user-age bucket."""
-    return box_stats(Job(spark, folder, "box_stats_by_user_age").features(), "days_u")
+    job = Job(spark, folder, "box_stats_by_user_age")
+    return box_stats(user_ages(job.usable(), job.ws), "days_u")
 
 
 def top_genres_of(job: Job) -> DataFrame:
-    return job._memo("top_genres", lambda: top_groups(job.features(), "genres", "rating", 10))
+    return job._memo("top_genres", lambda: top_groups(job.rating_counts(), "genres", "rating", 10))
 
 
 def top_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,23 +66,27 @@ def top_genres_by_mean(spark: SparkSession, folder: str) -> DataFrame:
     return _mean_rank(top).select("genres", "avRating", "mean_rank")
 
 
-def _top_genre_rows(job: Job) -> DataFrame:
+def _of_top_genres(job: Job, rows: DataFrame) -> DataFrame:
     top = top_genres_of(job).select(F.col("genres").alias("_g"))
-    f = job.features()
     # ten rows: a bounded broadcast
-    return f.join(F.broadcast(top), f["genres"].eqNullSafe(top["_g"]), "left_semi")
+    return rows.join(F.broadcast(top), rows["genres"].eqNullSafe(top["_g"]), "left_semi")
 
 
 def top_genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The feature rows whose genre string is one of the ten most rated."""
     job = Job(spark, folder, "top_genre_ratings")
-    return _top_genre_rows(job).select("user_id", "movie_id", "rating", "genres")
+    job.usable()  # read twice: for the ranking and for the rows
+    return _of_top_genres(job, job.catalogued()).select("user_id", "movie_id", "rating", "genres")
 
 
 def box_stats_top_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics of ratings for each top genre string, with its mean-rating rank."""
-    job = Job(spark, folder, "box_stats_top_genres")
-    stats = box_stats(_top_genre_rows(job), "genres")
+    return box_stats_of_top_genres(Job(spark, folder, "box_stats_top_genres"))
+
+
+def box_stats_of_top_genres(job: Job) -> DataFrame:
+    counts = job.ws.save(job.rating_counts().select("genres", "rating", "n"), "rating_counts")
+    stats = box_stats(_of_top_genres(job, counts), "genres", times="n")
     ranks = _mean_rank(top_genres_of(job)).select(F.col("genres").alias("_g"), "mean_rank")
     out = stats.join(F.broadcast(ranks), stats["genres"].eqNullSafe(ranks["_g"]), "inner")
     return out.select("genres", "mean_rank", "n", "whisker_low", "q1", "median", "q3",
@@ -94,10 +102,7 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     f = job.features()
     usable = job.usable()
     tables = {
-        "column_ranges": f.agg(
-            *[F.min(c).cast("long").alias(f"{c}_min") for c in ("years", "movie_age_days", "user_age_days")],
-            *[F.max(c).cast("long").alias(f"{c}_max") for c in ("years", "movie_age_days", "user_age_days")],
-        ),
+        "column_ranges": feature_ranges(job),
         "count_by_movie_age": f.groupBy("days_i").agg(F.count(F.lit(1)).alias("n")),
         "count_by_user_age": f.groupBy("days_u").agg(F.count(F.lit(1)).alias("n")),
         "mean_by_release_year": f.groupBy("years").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")),
@@ -109,6 +114,7 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         "box_stats_by_movie_age": box_stats(f, "days_i"),
         "box_stats_by_user_age": box_stats(f, "days_u"),
         "top_genres": top_genres_of(job),
+        "box_stats_top_genres": box_stats_of_top_genres(job),
         "count_genre_combinations": f.select("genres").distinct().agg(F.count(F.lit(1)).alias("n_genres")),
     }
     rows = []
