@@ -124,5 +124,10 @@ def model_features(rows: DataFrame, catalog: DataFrame, movie_origins: DataFrame
     movies = attrs.join(movie_origins.select("movie_id", F.col("first_ts").alias("_first_ts")), "movie_id", "full")
     if saver is not None:
         movies = saver.save(movies, name)
+    return with_movie_facts(rows, movies)
+
+
+def with_movie_facts(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rows (movie_id, ts, ...) plus genres, time_phase and days_i from a table of movies with their first ts."""
     out = rows.join(movies, "movie_id", "left")
     return out.withColumn("days_i", movie_age_bucket(elapsed_days(F.col("ts"), F.col("_first_ts")))).drop("_first_ts")

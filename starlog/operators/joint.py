@@ -8,8 +8,13 @@ fixed, each movie effect has the closed form
     b_movie = sum(rating - mu - b_user) / (n_movie + lam)
 and symmetrically for users.  Each half-step is one join of the rating rows
 to the other side's effects and one grouped sum (combined map-side).  The
-effect tables are written after every step, so the lineage never grows, and
-iteration stops when no effect moves by more than ``tol``.
+effect tables are written after every step, so the lineage never grows.
+
+Iteration stops on a bound of the error itself.  Without the users, the normal
+equations of the movies have a matrix with no positive entry off its diagonal
+and the row sums  lam + sum over the movie's users of lam / (n_user + lam).
+So no effect is further from the minimizer than the greatest residual divided
+by its row sum; a step by d leaves the residual (n_movie + lam) * d.
 """
 
 from __future__ import annotations
@@ -26,34 +31,36 @@ def _half_step(rows: DataFrame, other: DataFrame, other_key: str, key: str, mu:
          / (F.count(F.lit(1)) + F.lit(lam))).alias("b"))
 
 
-def _max_change(new: DataFrame, old: DataFrame) -> float:
-    diff = new.join(old.withColumnRenamed("b", "_old"), "id", "full").select(
-        F.abs(F.coalesce("b", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0))).alias("d"))
-    v = diff.agg(F.max("d")).first()[0]
-    return 0.0 if v is None else float(v)
+def _reach(data: DataFrame, lam: float) -> DataFrame:
+    """id, reach: how far from the minimizer effects can be for each unit that a movie's effect still moves."""
+    users = data.groupBy("user_id").agg((lam / (F.count(F.lit(1)) + F.lit(lam))).alias("_share"))
+    sums = data.join(users, "user_id").groupBy(F.col("movie_id").alias("id"))
+    return sums.agg(((F.count(F.lit(1)) + F.lit(lam)) / (F.lit(lam) + F.sum("_share"))).alias("reach"))
 
 
-def fit_joint_biases(rows: DataFrame, lam: float, saver, tol: float = 1e-6,
-                     max_iter: int = 500) -> tuple[float, DataFrame, DataFrame, int]:
+def fit_joint_biases(rows: DataFrame, lam: float, saver, tol: float = 5e-6,
+                     max_iter: int = 500) -> tuple[float | None, DataFrame, DataFrame, int]:
     """Returns (mu, movie effects (id, b), user effects (id, b), iterations).
 
-    Raises an error if the effects still move after ``max_iter`` steps.
+    Every effect is within ``tol`` of the minimizer; an error is raised if
+    ``max_iter`` steps do not get there.  Without rows there are no effects.
     """
     data = rows.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
-    mu = float(data.agg(F.avg("rating")).first()[0])
-    spark = rows.sparkSession
-    users = spark.createDataFrame([], "id bigint, b double")
+    mu = data.agg(F.avg("rating")).first()[0]
+    users = rows.sparkSession.createDataFrame([], "id bigint, b double")
+    if mu is None:
+        return None, users, users, 0
+    reach = saver.save(_reach(data, lam), "joint_reach")
     movies = saver.save(_half_step(data, users, "user_id", "movie_id", mu, lam), "joint_movies_0")
-    users = saver.save(_half_step(data, movies, "movie_id", "user_id", mu, lam), "joint_users_0")
-    it = 0
     for it in range(1, max_iter + 1):
-        new_movies = saver.save(_half_step(data, users, "user_id", "movie_id", mu, lam), f"joint_movies_{it}")
-        new_users = saver.save(_half_step(data, new_movies, "movie_id", "user_id", mu, lam), f"joint_users_{it}")
-        change = max(_max_change(new_movies, movies), _max_change(new_users, users))
-        movies, users = new_movies, new_users
-        if change < tol:
+        users = saver.save(_half_step(data, movies, "movie_id", "user_id", mu, lam), f"joint_users_{it}")
+        moved = saver.save(_half_step(data, users, "user_id", "movie_id", mu, lam), f"joint_movies_{it}")
+        steps = moved.join(movies.withColumnRenamed("b", "_old"), "id").join(reach, "id")
+        error = steps.agg(F.max(F.col("reach") * F.abs(F.col("b") - F.col("_old")))).first()[0]
+        movies = moved
+        if error <= tol:
             break
     else:
-        raise RuntimeError(f"the effects still move by {change:g} after {max_iter} steps")
+        raise RuntimeError(f"the effects may still be off by {error:g} after {max_iter} steps")
     data.unpersist()
     return mu, movies, users, it

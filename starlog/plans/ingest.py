@@ -123,6 +123,8 @@ class IncrementalIngest:
 
     def table(self) -> DataFrame:
         """The typed rows ingested so far (file_name read back as declared, not inferred)."""
+        if self.done_files().isEmpty():
+            return self.spark.createDataFrame([], ROWS_SCHEMA).select(*L.RATING_COLUMNS)
         rows = self.spark.read.schema(ROWS_SCHEMA).parquet(self._path("rows"))
         return rows.select(*L.RATING_COLUMNS)
 

@@ -3,6 +3,8 @@ k-fold penalty selection and the published effect tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,6 @@ DEFAULT_LAMBDAS = [2.25, 4.75, 4.75, 4.75, 5.0]
 PRED_COLUMNS = ["user_id", "movie_id", "rating", "pred"]
 
 
-def _save(job: Job):
-    return job.ws
-
-
 def holdout_predictions(job: Job, n_effects: int, lam: float) -> DataFrame:
     """Holdout rows with ``pred`` from the first ``n_effects`` effects fitted on dev rows."""
     if n_effects == 0:
@@ -63,17 +61,19 @@ def predict_age_effect(spark: SparkSession, folder: str) -> DataFrame:
     return holdout_predictions(Job(spark, folder, "predict_age_effect"), 5, DEFAULT_LAMBDAS[4])
 
 
-def leaderboard(job: Job, lambdas: list[float | None]) -> DataFrame:
+def leaderboard(job: Job, lambdas: list[float | None], fit: DataFrame | None = None, name: str = "leaderboard") -> DataFrame:
     """model, lambda, rmse, n_missing for the mean and the five additive models.
 
     ``lambdas`` holds None for the mean, then the penalty of M1..M5 (None
     fits without a penalty).  Model k is the first k effects of the fixed
     effect order, so one array-valued fit over the distinct penalties scores
     every model: one aggregate per effect instead of one fit per model.
+    ``fit`` replaces the development rows as what the models learn from.
     """
-    fit, score = job.validation_model_rows()
+    dev, score = job.validation_model_rows()
+    fit = dev if fit is None else fit
     used = [0.0 if lam is None else float(lam) for lam in lambdas[1:]]
-    errors = sweep_errors(fit, score, EFFECT_ORDER, sorted(set(used)), saver=job.ws, name="leaderboard")
+    errors = sweep_errors(fit, score, EFFECT_ORDER, sorted(set(used)), saver=job.ws, name=name)
     picks = job.spark.createDataFrame(
         [(k, used[k - 1], MODEL_LABELS[k], lambdas[k], k) for k in range(1, 6)],
         "k int, _lam double, model string, lambda double, _order int",
@@ -83,12 +83,12 @@ def leaderboard(job: Job, lambdas: list[float | None]) -> DataFrame:
         F.when(F.col("n_missing") == 0, F.sqrt(F.try_divide(F.col("sse"), F.col("n_scored")))).alias("rmse"),
         F.col("n_missing").cast("long"), "_order",
     )
-    mean = rmse(holdout_predictions(job, 0, 0.0)).select(
+    mean = rmse(score.select("rating", F.lit(global_mean(fit)).cast("double").alias("pred"))).select(
         F.lit(MODEL_LABELS[0]).alias("model"), F.lit(lambdas[0]).cast("double").alias("lambda"),
         "rmse", "n_missing", F.lit(0).alias("_order"),
     )
     out = mean.unionByName(additive)
-    return job.ws.save(out, "leaderboard").orderBy("_order").drop("_order")
+    return job.ws.save(out, name).orderBy("_order").drop("_order")
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,27 +144,49 @@ def additive_effects(spark: SparkSession, folder: str) -> DataFrame:
     return job.ws.save(model.effect_table(), "additive_effects")
 
 
-def kfold_lambda_selection(spark: SparkSession, folder: str, n_folds: int = 5) -> DataFrame:
-    """Five-fold cross-validated penalty of the movie-and-user model on development rows.
+def leaderboard_by_refit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard with models fitted on all development rows, and without the tuning holdout.
 
-    Each fold's fit covers all 41 penalties in one pass per effect; the fold
-    RMSE counts rows that have a prediction.
+    Shows what the ratings that a tuning split sets aside are worth if they
+    are left out of the final fit, too.
+    """
+    job = Job(spark, folder, "leaderboard_by_refit_rows")
+    dev, _ = job.validation_model_rows()
+    kept = job.tuning_split().where("split != 'holdout'").select("user_id", "movie_id")
+    fits = {"dev": dev, "train_returned": job.ws.save(dev.join(kept, ["user_id", "movie_id"], "left_semi"), "train_returned")}
+    boards = [leaderboard(job, [None] + DEFAULT_LAMBDAS, fit, f"leaderboard_{name}").select(
+        F.lit(name).alias("refit_on"), "model", F.lit(fit.count()).cast("long").alias("n_fit"), "rmse", "n_missing")
+        for name, fit in fits.items()]
+    return job.ws.save(boards[0].unionByName(boards[1]), "by_refit_rows")
+
+
+def fold_errors(job: Job, n_folds: int = 5) -> DataFrame:
+    """fold, lambda, n_scored, n_missing, rmse of the movie-and-user model, fitted on the other folds' development rows.
+
+    Each fold's fit covers all 41 penalties in one pass per effect; the
+    error counts the rows that have a prediction.
     """
-    job = Job(spark, folder, "kfold_lambda_selection")
-    grid = lambda_grid()
     dev = job.dev().withColumn("_fold", hash_fold("cv", n_folds, F.col("user_id"), F.col("movie_id")))
     dev = job.ws.save(dev, "dev_folds")
-    per_fold = None
+    folds = []
     for f in range(n_folds):
-        fit = dev.filter(F.col("_fold") != f)
-        score = dev.filter(F.col("_fold") == f)
-        errors = sweep_errors(fit, score, ["movie_id", "user_id"], grid, saver=job.ws, name=f"fold{f}")
-        errors = errors.filter(F.col("k") == 2).select(
-            "lambda", F.sqrt(F.try_divide("sse", "n_scored")).alias("fold_rmse"), F.lit(f).alias("fold"),
-        )
-        errors = job.ws.save(errors, f"fold{f}_errors")
-        per_fold = errors if per_fold is None else per_fold.unionByName(errors)
-    cv = per_fold.groupBy("lambda").agg(F.avg("fold_rmse").alias("cv_rmse"))
+        fit, score = dev.filter(F.col("_fold") != f), dev.filter(F.col("_fold") == f)
+        errors = sweep_errors(fit, score, ["movie_id", "user_id"], lambda_grid(), saver=job.ws, name=f"fold{f}")
+        folds.append(job.ws.save(errors.where("k = 2").select(
+            F.lit(f).alias("fold"), "lambda", "n_scored", "n_missing",
+            F.sqrt(F.try_divide("sse", F.when(F.col("n_scored") > 0, F.col("n_scored")))).alias("rmse")), f"fold{f}_errors"))
+    return reduce(DataFrame.unionByName, folds)
+
+
+def lambda_sweep_kfold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The error of every fold at every penalty, to chart how far the folds agree."""
+    return fold_errors(Job(spark, folder, "lambda_sweep_kfold_curve"))
+
+
+def kfold_lambda_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold cross-validated penalty of the movie-and-user model on development rows."""
+    job = Job(spark, folder, "kfold_lambda_selection")
+    cv = fold_errors(job).groupBy("lambda").agg(F.avg("rmse").alias("cv_rmse"))
     order = Window.orderBy(F.col("cv_rmse").asc_nulls_last(), F.col("lambda").asc())
     # 41 rows: a global window over the tiny curve is fine
     out = cv.withColumn("chosen", F.row_number().over(order) == 1)

@@ -6,10 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlog.functions.buckets import movie_age_bucket
-from starlog.functions.timeutil import elapsed_days
-from starlog.operators.effects import EFFECT_ORDER, AdditiveModel
-from starlog.operators.features import catalog_attributes, first_rating
+from starlog.operators.effects import EFFECT_ORDER, AdditiveModel, FittedAdditive
+from starlog.operators.features import first_rating, model_features, with_movie_facts
 from starlog.plans.common import Job
 
 
@@ -53,13 +51,17 @@ def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def request_features(requests: DataFrame, catalog: DataFrame, movie_origins: DataFrame) -> DataFrame:
-    """Requests with genres, time_phase and days_i (movie age at request time, whole seconds)."""
-    attrs = catalog_attributes(catalog).select("movie_id", "genres", "time_phase")
-    origins = movie_origins.select("movie_id", F.col("first_ts").alias("_first_ts"))
-    ts = F.unix_seconds(F.col("requested_at"))
-    out = requests.join(attrs, "movie_id", "left").join(origins, "movie_id", "left")
-    return out.withColumn("days_i", movie_age_bucket(elapsed_days(ts, F.col("_first_ts")))).drop("_first_ts")
+def score_requests(job: Job, ratings: DataFrame, catalog: DataFrame) -> tuple[FittedAdditive, DataFrame]:
+    """The five-effect model (lambda 5) fitted on ``ratings``, and every request with its prediction.
+
+    A request's features are those of a rating given at the time it was made.
+    """
+    origins = first_rating(ratings, "movie_id")
+    fit_rows = job.ws.save(model_features(ratings, catalog, origins, job.ws, "movie_facts"), "fit_rows")
+    model = AdditiveModel(EFFECT_ORDER, 5.0).fit(fit_rows, saver=job.ws, name="full")
+    requests = job.table("score_requests").withColumn("ts", F.unix_seconds("requested_at"))
+    preds = model.transform(with_movie_facts(requests, job.ws.load("movie_facts")))
+    return model, preds.select("request_id", "user_id", "movie_id", "pred")
 
 
 def score_requests_additive(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +70,5 @@ def score_requests_additive(spark: SparkSession, folder: str) -> DataFrame:
     Writes the fitted effects and the predictions keyed by request.
     """
     job = Job(spark, folder, "score_requests_additive")
-    fit_rows = job.features()
-    model = AdditiveModel(EFFECT_ORDER, 5.0).fit(fit_rows, saver=job.ws, name="full")
-    origins = first_rating(job.usable(), "movie_id")
-    reqs = request_features(job.table("score_requests"), job.catalog(), origins)
-    preds = model.transform(reqs).select("request_id", "user_id", "movie_id", "pred")
+    _, preds = score_requests(job, job.usable(), job.catalog())
     return job.ws.save(preds, "request_predictions")
