@@ -22,11 +22,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_CHARS = 4_000_000
 LINE_SCHEMA = "archive string, member string, line_no bigint, line string"
 
 
 def archive_members_to_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(path, content) rows of zip files -> one row per line of each member."""
+    """(path, content) rows of zip files -> one row per line of each member.
+
+    Members are decompressed as a stream and handed on in batches of about
+    ``BATCH_CHARS`` characters, so only the compressed archive is held whole.
+    """
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             archive = path.rsplit("/", 1)[-1]
@@ -34,16 +39,16 @@ def archive_members_to_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    text = zf.read(info).decode("utf-8", errors="replace")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    yield pd.DataFrame({
-                        "archive": archive,
-                        "member": info.filename,
-                        "line_no": range(1, len(lines) + 1),
-                        "line": lines,
-                    })
+                    with io.TextIOWrapper(zf.open(info), encoding="utf-8", errors="replace", newline="\n") as member:
+                        first = 1
+                        while lines := member.readlines(BATCH_CHARS):
+                            yield pd.DataFrame({
+                                "archive": archive,
+                                "member": info.filename,
+                                "line_no": range(first, first + len(lines)),
+                                "line": [line.removesuffix("\n") for line in lines],
+                            })
+                            first += len(lines)
 
 
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
