@@ -1,16 +1,14 @@
 """Mixing sources to target weights by a proportionate fair schedule.
 
-Each source's documents form blocks of about equal size.  The sources are the
-leaves of a binary tree that joins the two lightest parts first.  At each node
-both sides take turns by their exact weights: block j of a side with share p
-comes when the side is due half a block more than j, at turn (j + 1/2) / p.
-Going up the tree, this gives each block a slot of its own.  The deviations
-from the target add up to less than two blocks for every source, after any
-number of slots, because the weights of the parts above a leaf grow at least
-like Fibonacci numbers.
-
-Only the tree of sources is made in one place.  A document's slot takes its
-source's way up the tree and one hash, whatever the length of the schedule.
+A source's documents form blocks of equal size.  With a share w of all slots,
+its block j (from 0) is released at slot floor(j / w) and due by slot
+ceil((j + 1) / w).  Each slot goes to the released block that is due first.
+All blocks then keep to their times, so after any number of slots every source
+is less than one block away from its target.
+
+The schedule has a fixed number of slots whatever the size of the corpus; the
+blocks grow with it instead.  So the schedule is made in one place and sent to
+all tasks, while documents are numbered and placed where they are.
 """
 
 from __future__ import annotations
@@ -23,56 +21,63 @@ from pyspark.sql import functions as F
 from starlog.llm.common import free_name, read_table
 from starlog.session import Workspace
 
-BLOCK_DOCS = 128  # two blocks, the most that a source can be off, are 256 documents
-AFTER_ALL = 2 ** 62  # slots from here on are for sources without a weight
-UNITS = 2 ** 32  # of weight for the heaviest source
-WAY = "array<struct<own:bigint,both:bigint,first:int>>"
-PARTS = f"array<struct<units:bigint,leaves:array<struct<key:string,way:{WAY}>>>>"
+BLOCK_DOCS = 128  # at least
+ROUNDS = 128  # of as many slots each
+SLOTS = ROUNDS * ROUNDS
+AFTER_ALL = 2 ** 40  # slots from here on are for sources without a weight
 EVENNESS = 0.5  # default weights: a source's share of the documents to this power
+BUCKETS = 4096  # parts of a source that are numbered apart
 
 
-def _tree(parts: Column) -> Column:
-    """One part with all leaves, each with its way up: the units of its side and of both sides at every node."""
-    def join(state: Column, _: Column) -> Column:
-        def lightest(s: Column) -> Column:
-            both = s[0]["units"] + s[1]["units"]
-            up = lambda side, first: F.transform(side["leaves"], lambda leaf: F.struct(leaf["key"].alias("key"), F.concat(
-                leaf["way"], F.array(F.struct(side["units"].alias("own"), both.alias("both"), F.lit(first).alias("first")))).alias("way")))
-            joined = F.struct(both.alias("units"), F.concat(up(s[0], 1), up(s[1], 0)).alias("leaves"))
-            return F.concat(F.slice(s, 3, F.size(s)), F.array(joined)).cast(PARTS)
-        return F.transform(F.array(F.sort_array(state)), lightest)[0]
+def earliest_due(shares: Column) -> Column:
+    """The place in ``shares`` (which add up to 1) of the source that gets each slot, as arrays of slots."""
+    state = "struct<taken:array<bigint>,slots:array<int>>"
+    start = F.transform(shares, lambda _: F.lit(0).cast("bigint"))
 
-    return F.aggregate(F.array_repeat(F.lit(0), F.size(parts) - 1), parts.cast(PARTS), join)[0]
+    def due_first(taken: Column, slot: Column) -> Column:
+        due = F.transform(taken, lambda j, i: F.when(
+            F.floor(j / F.get(shares, i)) <= slot, F.struct(F.ceil((j + 1) / F.get(shares, i)).alias("due"), i.alias("source"))))
+        return F.array_min(due)["source"]
 
+    def one(state_: Column, slot: Column) -> Column:
+        # a one-element transform names the source, so that it is found once
+        return F.transform(F.array(due_first(state_["taken"], slot)), lambda source: F.struct(
+            F.transform(state_["taken"], lambda j, i: F.when(i == source, j + 1).otherwise(j)).alias("taken"),
+            F.concat(state_["slots"], F.array(source)).alias("slots")).cast(state))[0]
 
-def slot_of(block: Column, way: Column) -> Column:
-    """The slot of a source's block in the whole schedule."""
-    whole = lambda x: x.cast("decimal(19,0)")
-    return F.aggregate(way, block.cast("long"), lambda turn, node: F.call_function(
-        "div", whole(turn * 2 + 1) * whole(node["both"]) - node["first"], whole(node["own"] * 2)))
+    def many(state_: Column, number: Column) -> Column:
+        first = number * ROUNDS
+        fresh = F.struct(state_["taken"].alias("taken"), F.array().cast("array<int>").alias("slots")).cast(state)
+        ran = F.aggregate(F.sequence(first, first + (ROUNDS - 1)), fresh, one)
+        return F.transform(F.array(ran), lambda r: F.struct(
+            r["taken"].alias("taken"), F.concat(state_["rounds"], F.array(r["slots"])).alias("rounds")))[0]
 
+    none = F.struct(start.alias("taken"), F.array().cast("array<array<int>>").alias("rounds"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), none, many)["rounds"]
 
-def source_schedule(sizes: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """(key, weight, blocks, way) for each source of ``sizes`` (key, documents); weights add up to 1.
 
+def source_schedule(sizes: DataFrame, workspace: Workspace, weights: dict[str, float] | None = None,
+                    block_docs: int = BLOCK_DOCS) -> tuple[DataFrame, DataFrame]:
+    """The plan of each source of ``sizes`` (key, documents), and the slots of the blocks.
+
+    The first table has key, weight (adding up to 1) and block_docs, the length
+    of all blocks; the second key, block and slot, for ``SLOTS`` blocks.
     ``weights`` maps keys to positive target weights of any sum.  Sources that
-    it does not name get none and come after all others.
+    it does not name have no weight.
     """
     if weights is None:
         target = F.pow("documents", F.lit(EVENNESS))
     else:
-        given = F.from_json(F.lit(_json(weights)), "map<string,double>")
-        target = given[F.col("key")]
-    everyone = Window.partitionBy()
-    shares = (sizes.withColumn("target", target).where(F.col("target").isNotNull())
-              .withColumn("weight", F.col("target") / F.sum("target").over(everyone))
-              .withColumn("units", F.greatest(F.round(F.col("target") / F.max("target").over(everyone) * UNITS).cast("long"), F.lit(1))))
-    leaf = F.struct("units", F.array(F.struct("key", F.array().cast(WAY).alias("way"))).alias("leaves"))
-    ways = (shares.groupBy().agg(F.collect_list(leaf).alias("parts")).where(F.size("parts") > 0)
-            .select(F.explode(_tree(F.col("parts"))["leaves"]).alias("leaf")).select("leaf.*"))
-    blocks = F.greatest(F.ceil(F.col("documents") / block_docs), F.lit(1))
-    return (sizes.join(shares.select("key", "weight"), "key", "left").join(ways, "key", "left")
-            .select("key", "weight", blocks.alias("blocks"), "way"))
+        target = F.from_json(F.lit(_json(weights)), "map<string,double>")[F.col("key")]
+    everyone = Window.partitionBy()  # one row for each source
+    shares = sizes.withColumn("target", target).withColumn("weight", F.col("target") / F.sum("target").over(everyone))
+    # long enough for the source that lasts longest; only a last block can then be due after all slots
+    length = F.ceil(F.max(F.col("documents") / F.col("weight")).over(everyone) / SLOTS)
+    plan = workspace.save(shares.select("key", "weight", F.greatest(length, F.lit(block_docs)).alias("block_docs")), "plan")
+    sources = plan.where("weight IS NOT NULL").groupBy().agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("sources"))
+    turns = sources.where(F.size("sources") > 0).select("sources", F.posexplode(F.flatten(earliest_due(F.col("sources.weight")))).alias("slot", "source"))
+    numbered = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
+    return plan, workspace.save(turns.select(F.get("sources", "source")["key"].alias("key"), numbered.alias("block"), "slot"), "slots")
 
 
 def _json(weights: dict[str, float]) -> str:
@@ -87,29 +92,43 @@ def mixed(docs: DataFrame, workspace: Workspace, weights: dict[str, float] | Non
 
     Sorted by slot and place, the documents come in the mixed order.  Every row
     is kept.  When a source runs out its slots stay empty, and the others go on
-    at the same ratio.  Null sources form a source of their own, named ''; any
-    other source s is named '=s' in ``weights``.  Without weights, sources
-    count by the square root of their size.  Repeated rows and rows with equal
-    keys share a block.
+    at the same ratio; sources without a weight come after all others.  Null
+    sources form a source of their own, named ''; any other source s is named
+    '=s' in ``weights``.  Without weights, sources count by the square root of
+    their size.  Documents are drawn into blocks by a hash of ``key_col``;
+    repeated rows and null keys are numbered like all others.
     """
-    key, plan = free_name(docs, "source_key"), free_name(docs, "plan")
+    key, draw, bucket, plan = (free_name(docs, name) for name in ("source_key", "draw", "bucket", "plan"))
     keyed = docs.withColumn(key, F.coalesce(F.concat(F.lit("="), F.col(f"`{source_col}`").cast("string")), F.lit("")))
-    sizes = workspace.save(keyed.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("documents")), "sizes")
-    schedule = workspace.save(source_schedule(sizes, weights, block_docs), "schedule")
-    rows = keyed.join(schedule.select(F.col("key").alias(key), F.struct("*").alias(plan)), key)
-    p, draw = F.col(plan), F.xxhash64(F.col(f"`{key_col}`"), F.col(key))
-    block = F.pmod(draw, p["blocks"])
-    return rows.withColumn(free_name(docs, "mix"), F.struct(
-        p["weight"].alias("weight"), block.alias("block"),
-        F.coalesce(slot_of(block, p["way"]), F.lit(AFTER_ALL) + block).alias("slot"), draw.alias("place"),
-    )).drop(key, plan)
+    keyed = keyed.withColumn(draw, F.xxhash64(F.col(f"`{key_col}`"), F.col(key)))
+    keyed = keyed.withColumn(bucket, F.floor(F.col(draw) / (2 ** 64 // BUCKETS)))
+    # documents are numbered within a bucket of their source, after all buckets before it
+    counts = workspace.save(keyed.groupBy(F.col(key).alias("key"), F.col(bucket).alias("bucket")).agg(F.count("*").alias("documents")), "buckets")
+    source_plan, slots = source_schedule(counts.groupBy("key").agg(F.sum("documents").alias("documents")), workspace, weights, block_docs)
+    before = F.sum("documents").over(Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.withColumn("before", F.coalesce(before, F.lit(0))).join(source_plan, "key")
+    offsets = workspace.save(offsets.select(F.col("key").alias(key), F.col("bucket").alias(bucket), F.struct("before", "weight", "block_docs").alias(plan)), "offsets")
+    number = free_name(docs, "number")
+    inside = F.row_number().over(Window.partitionBy(key, bucket).orderBy(draw)) - 1
+    rows = keyed.withColumn(number, inside).join(offsets, [key, bucket])
+    p = F.col(plan)
+    at = p["before"] + F.col(number)
+    rows = rows.withColumn(number, F.struct(F.floor(at / p["block_docs"]).alias("block"), (at % p["block_docs"]).alias("place")))
+    block, slot = F.col(number)["block"], free_name(docs, "slot")
+    # a row for each slot: a bounded broadcast
+    named = F.broadcast(slots.select(F.col("key").alias(free_name(docs, "of")), F.col("block").alias(free_name(docs, "taken")), F.col("slot").alias(slot)))
+    due = F.when(p["weight"].isNull(), F.lit(AFTER_ALL) + block).otherwise(F.lit(SLOTS) + F.ceil((block + 1) / p["weight"]))
+    return rows.join(named, (F.col(key) == named[free_name(docs, "of")]) & (block == named[free_name(docs, "taken")]), "left").select(
+        *[F.col(f"`{c}`") for c in docs.columns],
+        F.struct(p["weight"].alias("weight"), block.alias("block"), F.coalesce(F.col(slot).cast("long"), due).alias("slot"),
+                 F.col(number)["place"].alias("place")).alias(free_name(docs, "mix")))
 
 
 def in_mixed_order(docs: DataFrame, workspace: Workspace, partitions: int, position: str | None = None, **options) -> DataFrame:
     """The same rows, dealt over partitions and sorted so that reading them in order gives the mix.
 
     Readers may take files in another order; sorting by the column that
-    ``position`` names, if given, restores the mix.
+    ``position`` names, if given, restores the mix.  A column of that name is replaced.
     """
     mix = free_name(docs, "mix")
     rows = mixed(docs, workspace, **options)

@@ -132,22 +132,29 @@ def test_rising_sequence_finds_successors(size, universe):
     assert (coded.find(wanted) == np.searchsorted(values, wanted)).all()
 
 
-def test_every_source_stays_within_256_documents_of_its_share(spark, docs):
-    for weights, blocks in (({"=a": 5, "=b": 3, "=c": 1.7}, 9000), ({"=0": 0.5} | {f"={i}": 0.5 / 299 for i in range(1, 300)}, 40)):
-        sizes = spark.createDataFrame([(k, math.ceil(blocks * w)) for k, w in weights.items()], "key string, documents long")
-        plan = mixing.source_schedule(sizes, weights, 1)
-        slots = (plan.select("key", "way", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-                 .select("key", mixing.slot_of(F.col("block"), F.col("way")).alias("slot")).toPandas())
-        assert slots.slot.is_unique and len(slots) == sum(math.ceil(blocks * w) for w in weights.values())
-        for r in plan.collect():
-            own = np.sort(slots.slot[slots.key == r.key].to_numpy())
-            assert r.weight == pytest.approx(weights[r.key] / sum(weights.values())) and len(own) == r.blocks
-            done = np.arange(r.blocks)
-            # just before and just after each of its blocks, a source is less than two blocks off its target
-            assert np.abs(done - own * r.weight).max() < 2 and np.abs(done + 1 - (own + 1) * r.weight).max() < 2
-    assert 2 * mixing.BLOCK_DOCS <= 256
+@pytest.mark.parametrize("weights", [{"=a": 5, "=b": 3, "=c": 1.7}, {f"={i}": 1 + i % 7 for i in range(30)}])
+def test_every_source_stays_within_a_block_of_its_share(spark, weights):
+    """Counts documents at every place of the mix, until a source runs out."""
+    share = {k: w / sum(weights.values()) for k, w in weights.items()}
+    rows = [(i, k[1:], "own") for k, w in share.items() for i in range(round(4000 * w))]
+    mix = mixing.mixed(spark.createDataFrame(rows, "doc_id long, source string, number string"), Workspace(spark), weights, block_docs=16)
+    mixed = mix.orderBy("mix.slot", "mix.place").toPandas()
+    assert len(mixed) == len(rows) and (mixed.number == "own").all()
+    total = np.arange(1, len(mixed) + 1)
+    ends = min(mixed.index[mixed.source == k[1:]][-1] for k in weights)
+    assert ends > 3000
+    for k, w in share.items():
+        count = np.cumsum(mixed.source == k[1:])
+        assert np.abs(count - w * total)[:ends].max() < 16
+
+
+def test_mixing_keeps_every_row(spark, docs):
     mixed = mixing.in_mixed_order(docs, Workspace(spark), 3)
     assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
+    assert mixing.mixed(docs.limit(0), Workspace(spark)).count() == 0
+    last = mixing.mixed(docs, Workspace(spark), {"=x": 1}).orderBy("mix_.slot", "mix_.place").collect()
+    known = [r.source == "x" for r in last]
+    assert known == sorted(known, reverse=True)
 
 
 def test_the_mixed_order_outlasts_encoding(spark):
