@@ -39,6 +39,7 @@ BRANCH_DOCS = 1000  # a branch with more documents branches again
 DEPTH = 8  # what is still together after so many tokens counts as one cluster
 BLOCK = 256  # documents whose full sets are compared at once
 MOST_LINKS = 1_000_000  # held by a task before they are reduced to a forest
+TOKEN_BYTES = 6
 CELLS = 4_000_000  # of a table of documents by tokens, held at once
 ORDERS = np.random.default_rng(20).integers(0, 2 ** 63, TREES + SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 WEIGHTS = np.random.default_rng(21).integers(0, 2 ** 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,6 +67,17 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(shingles * WEIGHTS[-1])
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """The lower six bytes of each token, enough to tell those of a cluster apart."""
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+
+
+def unpacked(octets: bytes) -> np.ndarray:
+    tokens = np.zeros((len(octets) // TOKEN_BYTES, 8), np.uint8)
+    tokens[:, :TOKEN_BYTES] = np.frombuffer(octets, np.uint8).reshape(-1, TOKEN_BYTES)
+    return tokens.view("<u8")[:, 0]
+
+
 def minwise(tokens: np.ndarray) -> np.ndarray:
     """The first token of a set in each of the random orders."""
     least = np.full(len(ORDERS), 2 ** 64 - 1, np.uint64)
@@ -170,7 +182,7 @@ def _true_links(percent: int):
         for rows in _groups(batches, 3):
             keys = np.stack([rows.column(i).to_numpy() for i in range(3)])
             doc, asks = rows.column(3).to_numpy(), rows.column(4).to_numpy()
-            tokens = [np.frombuffer(s, np.uint64) for s in rows.column(5).to_pylist()]
+            tokens = [unpacked(s) for s in rows.column(5).to_pylist()]
             cuts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0), True])
             for a, b in zip(cuts[:-1], cuts[1:]):
                 if b > a + 1:
@@ -185,14 +197,13 @@ def likely_links(sketched: DataFrame, workspace: Workspace) -> DataFrame:
     """Links (a, b) that connect rows (doc, roots, sketch) which may be similar; each tree has one root a row."""
     rows, found = sketched.select(F.explode("roots").alias("branch"), "doc", "sketch"), []
     for depth in range(DEPTH + 1):
-        # a document alone in its branch meets no other
-        sizes = workspace.save(rows.groupBy("branch").count().where("count > 1"), f"branches-{depth}")
-        rows = rows.join(sizes, "branch")
-        small = rows.where(F.col("count") <= BRANCH_DOCS).select("branch", "doc", "sketch")
+        # few branches are large, so sketches are shuffled once, to where they are compared
+        sizes = workspace.save(rows.groupBy("branch").count().where(F.col("count") > BRANCH_DOCS).select("branch"), f"large-{depth}")
+        small = rows.join(sizes, "branch", "left_anti")
         found.append(small.repartition("branch").sortWithinPartitions("branch").mapInArrow(_likely_links, "a long, b long"))
-        if sizes.where(F.col("count") > BRANCH_DOCS).isEmpty():
+        if sizes.isEmpty():
             break
-        large = rows.where(F.col("count") > BRANCH_DOCS).drop("count")
+        large = rows.join(sizes, "branch", "left_semi")
         if depth < DEPTH:
             rows = workspace.save(large.select(F.explode(_children()).alias("branch"), "doc", "sketch"), f"rows-{depth}")
         else:
@@ -256,7 +267,7 @@ def _sketches(words: int):
                     tokens = shingle_set(text.as_py(), words)
                     least = minwise(tokens)
                     roots = [xxhash.xxh64_intdigest(token.tobytes(), tree) for tree, token in enumerate(least[:TREES])]
-                    for column, value in zip(columns, (len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), tokens.tobytes(),
+                    for column, value in zip(columns, (len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), packed(tokens),
                                                        np.array(roots, np.uint64).view(np.int64), least[TREES:].astype(np.uint8).tobytes())):
                         column.append(value)
                 kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
@@ -283,9 +294,10 @@ def similar_documents(docs: DataFrame, workspace: Workspace, id_col: str = "doc_
     rows = workspace.save(texts.mapInArrow(
         _sketches(words), "id long, n_shingles long, digest binary, tokens binary, roots array<long>, sketch binary",
     ).withColumn("row", F.monotonically_increasing_id()), "sets")
-    # exact copies take part once, as the first of them
-    copies = workspace.save(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("doc"), F.min("id").alias("least")), "distinct")
-    sketched = rows.join(copies.select(F.col("doc").alias("row")), "row", "left_semi").select(F.col("row").alias("doc"), "roots", "sketch")
+    # exact copies take part once, as the first of them; their sketches are the same
+    copies = workspace.save(rows.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("row").alias("doc"), F.min("id").alias("least"), F.any_value("roots").alias("roots"), F.any_value("sketch").alias("sketch")), "distinct")
+    sketched = copies.select("doc", "roots", "sketch")
     likely = connected_components(likely_links(sketched, workspace), Workspace(workspace.spark, workspace.root, "likely"))
     clusters = workspace.save(likely, "clusters")
     links = true_links(clusters, rows.select(F.col("row").alias("doc"), "tokens"), workspace, percent)
