@@ -85,12 +85,19 @@ class Codec:
         merges = pa.table({"pair": pair, "merged": merged.astype(np.int32)})
         # one character for each byte, so that SQL strings can hold any bytes
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in ranks]})
+        self.tables = {"merges": merges, "vocabulary": vocabulary}
+
+    def open(self) -> None:
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "preserve_insertion_order": True})
-        for name, rows in (("merges", merges), ("vocabulary", vocabulary)):
+        for name, rows in self.tables.items():
             self.sql.register("given", rows)
             self.sql.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.sql.unregister("given")
 
+    def close(self) -> None:
+        """Gives the database's memory back; known words stay."""
+        self.sql.close()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, in order.
 
@@ -238,15 +245,19 @@ def encode_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(path)
-        for batch in batches:
-            at = 0
-            for texts in _slices(batch.column(1)):
-                ids = codec.encode(texts)
-                length = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(length), pa.array(np.concatenate(ids).astype(np.int32)))
-                yield pa.record_batch([batch.column(0).slice(at, len(texts)), lists, pa.array(codec.decode(ids), pa.binary())],
-                                      names=["id", "ids", "decoded"])
-                at += len(texts)
+        codec.open()
+        try:
+            for batch in batches:
+                at = 0
+                for texts in _slices(batch.column(1)):
+                    ids = codec.encode(texts)
+                    length = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(length), pa.array(np.concatenate(ids).astype(np.int32)))
+                    yield pa.record_batch([batch.column(0).slice(at, len(texts)), lists, pa.array(codec.decode(ids), pa.binary())],
+                                          names=["id", "ids", "decoded"])
+                    at += len(texts)
+        finally:
+            codec.close()  # Spark keeps the worker for other tasks
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))

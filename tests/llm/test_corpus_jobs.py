@@ -102,6 +102,7 @@ def test_byte_pairs_of_texts_with_odd_spacing():
     draw = np.random.default_rng(5)
     texts = ["", " ", "a\n b", "a \n b "] + ["".join(draw.choice(list(" \n\tab1'sé,\u3000\x85\x1f"), n)) for n in draw.integers(0, 40, 3000)]
     codec = byte_pairs.Codec(ranks)
+    codec.open()
     found = codec.encode(texts)
     assert [x.tolist() for x in found] == [library.encode_ordinary(t) for t in texts]
     assert codec.decode(found) == [t.encode() for t in texts]
