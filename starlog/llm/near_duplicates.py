@@ -37,6 +37,7 @@ ENTRIES = [*combinations(range(4), 3), *combinations(range(4, 8), 3)]
 BLOCK = 256
 MOST_LINKS = 1_000_000  # held by a task before they are reduced to a forest
 SEED = 42
+SLICE = 1 << 15  # shingles hashed at once
 
 
 def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -49,16 +50,14 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
     parts = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not parts:
         return 0
-    digest = xxhash.xxh64_intdigest
-    if len(parts) <= words:
-        hashes = [digest(b" ".join(parts), SEED)]
-    else:
-        hashes = [digest(b" ".join(s), SEED) for s in zip(*(parts[i:] for i in range(words)))]
+    digest, shingles = xxhash.xxh64_intdigest, max(1, len(parts) - words + 1)
     bits = np.zeros(64, np.int64)
-    octets = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8)
-    for at in range(0, len(octets), 1 << 16):
-        bits += np.unpackbits(octets[at:at + (1 << 16)], axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(bits * 2 > len(hashes), bitorder="little").view("<i8")[0])
+    for at in range(0, shingles, SLICE):
+        some = parts[at:at + SLICE + words - 1]
+        hashes = [digest(b" ".join(some[i:i + words]), SEED) for i in range(min(SLICE, shingles - at))]
+        octets = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8)
+        bits += np.unpackbits(octets, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(bits * 2 > shingles, bitorder="little").view("<i8")[0])
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
