@@ -16,31 +16,105 @@ from pyspark.sql import functions as F
 
 from starlog.session import Workspace
 
-# Common notices, as license texts and their own advice on notices word them.
-TEMPLATES = [
+# One-line notices, as authors word them.
+SHORT_NOTICES = [
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                   "except in compliance with the License. You may obtain a copy of the License at"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+
+# The headings of license files.
+TITLES = [
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+]
+
+# The wording of the short licenses and of the standard headers.
+BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. ")
+BSD_THIRD = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. ")
+BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, "
+    "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed.")
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction")
+APACHE_HEADER = (
+    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+    "the License. You may obtain a copy of the License at")
+WORDINGS = [
+    ("MIT", MIT_GRANT),
+    ("MIT", MIT_GRANT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+            "the following conditions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", BSD_TERMS + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD_TERMS + BSD_THIRD + BSD_DISCLAIMER),
+    ("Apache-2.0", APACHE_HEADER),
+    ("Apache-2.0", APACHE_HEADER + " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+                   "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+]
+
+# The GNU licenses: identifier, name, version, and what their headers call the work.
+GNU = [
+    ("GPL-2.0", "General", "2", "program"),
+    ("GPL-3.0", "General", "3", "program"),
+    ("LGPL-2.1", "Lesser General", "2.1", "library"),
+    ("LGPL-3.0", "Lesser General", "3", "library"),
+    ("AGPL-3.0", "Affero General", "3", "program"),
+]
+
+
+def _gnu_headers(license_id: str, name: str, version: str, work: str) -> list[tuple[str, str]]:
+    """The standard header's first paragraph for one version or later ones, and the whole header."""
+    terms = (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+             f"License as published by the Free Software Foundation, either version {version} of the License")
+    later = terms + ", or (at your option) any later version."
+    whole = (later + f" This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+             f"implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more "
+             f"details. You should have received a copy of the GNU {name} Public License along with this {work}.")
+    return [(license_id, text) for text in (terms, later, whole)]
+
+
+def _spdx_lines(license_id: str) -> list[tuple[str, str]]:
+    endings = ["", "-only", "-or-later"] if "GPL" in license_id else [""]
+    return [(license_id, f"SPDX-License-Identifier: {license_id}{ending}") for ending in endings]
+
+
+TEMPLATES = [*SHORT_NOTICES, *TITLES, *WORDINGS]
+TEMPLATES += [header for gnu in GNU for header in _gnu_headers(*gnu)]
+TEMPLATES += [line for license_id in sorted({i for i, _ in TEMPLATES}) for line in _spdx_lines(license_id)]
 # A notice says at least one of these words; each template does.
-SPEAKS = r"(?i)licen[cs]e|permission is|redistribut|public domain"
+SPEAKS = r"(?i)licen[cs]e|permission (is|to use)|redistribut|public domain"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 CERTAIN = 0.7  # the least cosine of a match
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import tiktoken
 import xxhash
 
 import corpus_pipeline
-from starlog.llm import byte_pairs, chats, languages, mixing, ngrams, personal_data
+from starlog.llm import byte_pairs, chats, languages, licenses, mixing, ngrams, personal_data
 from starlog.llm.common import read_table
 from starlog.llm.elias_fano import RisingSequence
 from starlog.llm.exact_search import exact_top_k, whole_numbers
@@ -224,6 +225,43 @@ def test_licenses_come_from_the_nearest_directory(spark):
                      "p/a/b/COPYING": ("GPL-3.0", "notice"), "p/a/b/z.py": ("GPL-3.0", "directory"), "q/x.py": (None, None)}
 
 
+def _comment(text: str, width: int = 70) -> str:
+    return "/*\n" + "\n".join(f" * {line}" for line in textwrap.wrap(text, width)) + "\n */\nint main() { return 0; }\n"
+
+
+def test_each_license_is_told_from_its_relatives(spark):
+    # headers and files as they stand in public source trees
+    gnu = ("This {2} is free software; you can redistribute it and/or modify it under the terms of the GNU {0} Public License as published by "
+           "the Free Software Foundation; either version {1} of the License, or (at your option) any later version. This {2} is distributed in "
+           "the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+           "PARTICULAR PURPOSE. See the GNU {0} Public License for more details.")
+    bsd = licenses.BSD_TERMS.replace(" 1.", "\n\n1.").replace(" 2.", "\n\n2.")
+    files = {
+        "GPL-2.0": [_comment(gnu.format("General", "2", "program")), "# SPDX-License-Identifier: GPL-2.0-only\nx = 1",
+                    "    GNU GENERAL PUBLIC LICENSE\n       Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc."],
+        "GPL-3.0": [_comment(gnu.format("General", "3", "program")), "    GNU GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\n Copyright (C) 2007"],
+        "LGPL-2.1": [_comment(gnu.format("Lesser General", "2.1", "library")), "// SPDX-License-Identifier: LGPL-2.1-or-later"],
+        "LGPL-3.0": [_comment(gnu.format("Lesser General", "3", "library"))],
+        "AGPL-3.0": [_comment(gnu.format("Affero General", "3", "program"))],
+        "BSD-2-Clause": [f"Copyright (c) 2020, A. Author\n\n{bsd}\n\n{licenses.BSD_DISCLAIMER.upper()}", _comment(licenses.BSD_TERMS + licenses.BSD_DISCLAIMER)],
+        "BSD-3-Clause": [f"Copyright (c) 2020, A. Author\n\n{bsd}\n\n{licenses.BSD_THIRD}\n\n{licenses.BSD_DISCLAIMER.upper()}"],
+        "ISC": [_comment("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                         "provided that the above copyright notice and this permission notice appear in all copies."), "ISC License\n\nCopyright 2020"],
+        "MIT": ["# SPDX-License-Identifier: MIT\nimport os", "MIT License\n\nCopyright (c) 2020 A. Author\n\n" + licenses.MIT_GRANT],
+        "Apache-2.0": [_comment(licenses.APACHE_HEADER + " http://www.apache.org/licenses/LICENSE-2.0")],
+        None: ["The licence fee pays for public broadcasting in some countries.", "Permission is needed to redistribute wealth.", "driving license"],
+    }
+    rows = [(f"{name}/{i}.txt", text, name) for name, texts in files.items() for i, text in enumerate(texts)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string, own string"), Workspace(spark)).collect()}
+    assert found == {path: name for path, _, name in rows}
+
+
+def test_every_template_matches_itself(spark):
+    rows = [(f"{i}/x.txt", text) for i, (_, text) in enumerate(licenses.TEMPLATES)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string"), Workspace(spark)).collect()}
+    assert found == {f"{i}/x.txt": name for i, (name, _) in enumerate(licenses.TEMPLATES)}
+
+
 def test_chats_are_repaired_alike_in_parts(spark):
     # turns made up for the test
     roles = ["user", "user", "assistant", "tool", "assistant", "system"]
