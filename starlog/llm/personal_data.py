@@ -3,8 +3,9 @@
 Strict patterns with check sums find the certain cases, which always count.
 Wide generators propose more spans, overlapping ones included.  Boosted trees
 learn from format and context to tell the certain cases, also when written in
-other ways, from proposals that fail a check.  A threshold for each kind,
-calibrated on all examples kept from training, selects the proposals to add.
+other ways, from proposals that fail a check and from equal numbers that stand
+for orders, parts and the like.  A threshold for each kind, calibrated on all
+examples kept from training, selects the proposals to add.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}[\x20./-].*|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:
             r"|[1-9][0-9]{0,2}(?:\x20[0-9]{3})+|[1-9][0-9]{0,2}(?:\.[0-9]{3})+)$")
 CONTEXT = 24  # characters looked at on each side of a proposal
 CUES = {"email": "mail|contact", "ip": "ip|host|server|address", "card": "card|visa|pay", "phone": "phone|tel|call|fax|mobil"}
+# Words before numbers that name a thing, not a person.
+THINGS = ["order", "part", "isbn", "version", "invoice", "item", "serial", "reference"]
+NAMES_THING = r"\b(?:" + "|".join(THINGS) + r")s?\b[^\p{L}0-9]*(?:(?:no|nr|number|code|id)\b[^\p{L}0-9]*)?$"
 TRAINING_SPANS = 20_000  # the bound on the sample that the trees are fitted on, shared by kinds and labels
 PRECISION = 0.98
 
@@ -132,7 +136,7 @@ def _features(span: Column, left: Column, right: Column) -> dict[str, Column]:
         "kind": span["kind"], "length": F.length(hit), "digits": F.length(digits), "letters": count("A-Za-z"),
         "dots": count("."), "dashes": count("-"), "blanks": count(r"\x20"), "brackets": count("()"),
         "groups": F.size(F.split(hit, "[^0-9]+")), "first": F.ascii(hit), "checks": luhn(digits), "cue": cues,
-        "before": F.ascii(F.right(left, F.lit(1))), "after": F.ascii(right),
+        "before": F.ascii(F.right(left, F.lit(1))), "after": F.ascii(right), "thing": F.lower(left).rlike(NAMES_THING),
     }
     return {f"f_{name}": F.coalesce(c.cast("double"), F.lit(-1.0)) for name, c in columns.items()}
 
@@ -194,8 +198,15 @@ def find_personal_data(docs: DataFrame, workspace: Workspace, id_col: str = "doc
     # what passes and touches no certain case is not labelled: it may be added
     label = F.when(F.col("same") & F.col("passes"), 1.0).when(~F.col("same") & (F.col("other") | ~F.col("passes")), 0.0)
     each = each.withColumn("label", label).where(F.col("label").isNotNull() | ~F.col("same"))
-    forms = F.when(F.col("label") == 1, F.array(span["hit"], _rewritten(span))).otherwise(F.array(span["hit"]))
-    each = (each.withColumn("hit", F.explode(forms)).withColumn("span", span.withField("hit", F.col("hit")))
+    form = lambda hit, left, label: F.struct(hit.alias("hit"), left.alias("left"), label.cast("double").alias("label"))
+    as_is = form(span["hit"], F.col("left"), F.col("label"))
+    thing = F.concat(F.get(F.array(*map(F.lit, THINGS)), F.pmod(F.xxhash64("row", span["start"]), F.lit(len(THINGS))).cast("int")), F.lit(" "))
+    forms = F.when(F.col("label") == 1, F.array(as_is, form(_rewritten(span), F.col("left"), F.lit(1)))).otherwise(F.array(as_is))
+    # the same figures after a word like 'order' are no personal data; an address with an at sign always is
+    numbers = (F.col("label") == 1) & (span["kind"] != KINDS.index("email"))
+    forms = F.when(numbers, F.concat(forms, F.array(form(_rewritten(span), thing, F.lit(0))))).otherwise(forms)
+    each = (each.withColumn("form", F.explode(forms)).withColumn("span", span.withField("hit", F.col("form.hit")))
+            .withColumns({"left": F.col("form.left"), "label": F.col("form.label")})
             .select("row", "span", "label", *(c.alias(n) for n, c in _features(span, F.col("left"), F.col("right")).items())))
     names = [c for c in each.columns if c.startswith("f_")]
     each = workspace.save(each, "features")

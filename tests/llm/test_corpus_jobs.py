@@ -185,7 +185,8 @@ def test_personal_data_in_other_forms_is_added(spark):
     rows = [(i, f"ann{i}@mail.example and +1 (344) 555-{6000 + i} and 10.0.{i % 256}.7 on 2024-01-05 12:30") for i in range(300)]
     other = {1000: ("ask bob (at) host.example now", "bob (at) host.example"), 1001: ("ask bob(at)host.example.", "bob(at)host.example"),
              1002: ("call (344) 555-6408 x", "(344) 555-6408"), 1003: ("call 1-344-555-6408", "1-344-555-6408"),
-             1004: ("on 2024-01-05 12 and 1 250 000 000 or 1,2,3,4", None)}
+             1004: ("on 2024-01-05 12 and 1 250 000 000 or 1,2,3,4", None), 1005: ("see order 482-555-19384 of May", None),
+             1006: ("fits part no. 1204-5500-321", None), 1007: ("his number is 482-555-19384 now", "482-555-19384")}
     table = spark.createDataFrame(rows + [(i, text) for i, (text, _) in other.items()], "doc_id long, text string")
     found = {r.id: [other[r.id][0][s.start:s.end] for s in r.spans]
              for r in personal_data.find_personal_data(table, Workspace(spark)).where("id >= 1000").collect()}
