@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starlog.operators.factorization import Factorization
+from starlog.operators.factorization import Factorization, als
 from starlog.operators.features import movie_ages, rating_features
 from starlog.session import Workspace
 from starlog.sources import archives
@@ -109,3 +109,8 @@ def test_a_blockbuster_is_split_in_the_age_join(spark):
         out = movie_ages(workspace.save(hot.repartition(20), "hot"), workspace)
         assert len(out.collect()) == 200_000
         assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_factorization_keeps_the_shuffle_files_of_few_iterations(spark):
+    # ALS deletes them at its checkpoints only
+    assert 1 <= als(rank=10, reg=0.1, max_iter=20).getCheckpointInterval() <= 2
