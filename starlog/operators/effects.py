@@ -21,13 +21,17 @@ the data, are left to AQE to broadcast or shuffle by their measured size.
 The same code fits many penalties at once: with a list of L lambdas each
 row carries its residuals as one array of L values, every effect table holds
 an array ``b`` of L effects, and residual updates are one ``zip_with``.
-Sums per key and penalty are L sums in one map-side combined aggregate, so
-a penalty sweep costs one pass per effect instead of L fits.  Scoring
-adds up each row's errors per model, again one sum per penalty.
+Sums per key and penalty are L sums in one map-side combined aggregate.
+``sweep_errors`` needs errors only, for far more penalties, and gets them
+without such arrays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +53,13 @@ MODEL_LABELS = [
 # file size and AQE runtime statistics), with a shuffle join beyond it.
 SMALL_KEYS = {"time_phase", "days_i"}
 
+# Ratings of the users that a sweep looks at together, on average.
+CROWD_ROWS = 500_000
+# Of a group of rows: fitted rows, scored rows, those with a known movie, and with a known user too; then what movie and
+# user leave over of the fitted rows, squared errors of the movie's effect, and sum and squares of what both leave over.
+SUMS = {"n_fit": "long", "n_score": "long", "n_one": "long", "n_two": "long",
+        "s_fit": "double", "e_one": "double", "s_two": "double", "e_two": "double"}
+
 
 def lambda_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> list[float]:
     """Evenly spaced penalties, computed from integers so every value is exact."""
@@ -188,38 +199,100 @@ class FittedAdditive:
         return out
 
 
+def _numbered(column: pa.ChunkedArray) -> tuple[np.ndarray, int]:
+    """Each row's value as a number from 0, NULL being a value of its own, and how many values there are."""
+    coded = column.combine_chunks().dictionary_encode("encode")
+    return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+
+
+def crowd_sums(lambdas: list[float], rest: list[str]):
+    """What the effects after the second one and all errors need to know of one crowd of users.
+
+    Rows hold ``_user``, ``_value`` (the rating less the mean), ``_s`` and
+    ``_n`` (sum and count of the movie's fitted values), ``_fit`` and the keys
+    in ``rest``.  For each group of equal ``rest`` and each penalty come back
+    the counts and sums named in SUMS.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        column = lambda name: rows[name].to_numpy()
+        fit, value, s, n = column("_fit").astype(bool), column("_value"), column("_s").astype(float), column("_n").astype(float)
+        user, users = _numbered(rows["_user"])
+        group = np.zeros(len(value), np.int64)
+        for key in rest:
+            number, values = _numbered(rows[key])
+            group = group * values + number
+        _, first, group = np.unique(group, return_index=True, return_inverse=True)
+        groups = rows.select(rest).take(pa.array(first))
+        rated = np.bincount(user[fit], minlength=users)
+        one = ~fit & ~np.isnan(n)
+        two = one & (rated[user] > 0)
+        count = lambda mask: np.bincount(group[mask], minlength=len(first))
+        total = lambda mask, x: np.bincount(group[mask], x[mask], len(first))
+        counts = [count(fit), count(~fit), count(one), count(two)]
+        parts = []
+        for i, lam in enumerate(lambdas):
+            left = value - s / (n + lam)
+            effect = np.bincount(user[fit], left[fit], users) / np.where(rated > 0, rated + lam, 1)
+            rest_of = left - effect[user]
+            sums = [total(fit, rest_of), total(one, left ** 2), total(two, rest_of), total(two, rest_of ** 2)]
+            parts.append(pa.table([*(groups[key] for key in rest), pa.array(np.full(len(first), i, np.int32)), *counts, *sums],
+                                  names=[*rest, "_l", *SUMS]))
+        return pa.concat_tables(parts)
+
+    return run
+
+
 def sweep_errors(fit_rows: DataFrame, score_rows: DataFrame, keys: list[str],
                  lambdas: list[float], label: str = "rating", saver=None,
                  name: str = "sweep") -> DataFrame:
     """Holdout errors of the nested models M1..Mk at every penalty.
 
-    Model Mk uses the first k keys; fitting all penalties at once gives every
-    model's curve from one pass per effect (Mk at a penalty is a prefix of
-    Mk+1).  Returns one row per (k, lambda): k, lambda, sse (sum of squared
-    errors over rows with a prediction), n_scored, n_missing.
+    Model Mk uses the first k keys, movies and users first.  Returns one row
+    per (k, lambda): k, lambda, sse (sum of squared errors over rows with a
+    prediction), n_scored, n_missing.
+
+    Rows never carry a value for each penalty.  A movie's effect at any penalty
+    follows from one sum and one count, which its rows take along to their
+    user's crowd.  There the users' effects are worked out one penalty after
+    the other, and only sums for each group of equal further keys leave it.
+    The effects of these keys and all squared errors follow from those sums.
     """
-    mu = global_mean(fit_rows, label)
-    n_l = len(lambdas)
-    effects = fit_effects(fit_rows, keys, lambdas, mu, label, saver, name)
-    joined = attach_effects(score_rows.select(*sorted(set(keys) | {label})), keys, effects)
-    # per model k, the array of squared errors over the penalties; NULL when a key is unseen
-    pred = F.array_repeat(F.lit(mu or 0.0), n_l)
-    per_model = []
-    for k in range(1, len(keys) + 1):
-        pred = _plus(pred, F.col(f"_b{k - 1}"))
-        errors = F.transform(pred, lambda p: F.pow(F.col(label) - p, 2))
-        per_model.append(F.struct(F.lit(k).alias("k"), errors.alias("e")))
-    # one row per model, and one map-side combined sum per penalty
-    sums = joined.select(F.explode(F.array(*per_model)).alias("m")).groupBy(F.col("m.k").alias("k")).agg(
-        F.count("m.e").alias("n_scored"), F.count_if(F.col("m.e").isNull()).alias("n_missing"),
-        *[F.coalesce(F.sum(F.col("m.e")[l]), F.lit(0.0)).alias(f"_s{l}") for l in range(n_l)])
-    models = joined.sparkSession.range(1, len(keys) + 1).select(F.col("id").cast("int").alias("k"))
-    lams = F.array(*[F.lit(float(lam)) for lam in lambdas])
-    sse = F.array(*[F.coalesce(f"_s{l}", F.lit(0.0)) for l in range(n_l)])
-    return models.join(sums, "k", "left").select(
-        "k", F.coalesce("n_scored", F.lit(0)).alias("n_scored"), F.coalesce("n_missing", F.lit(0)).alias("n_missing"),
-        F.posexplode(sse).alias("pos", "sse"),
-    ).select("k", F.get(lams, "pos").alias("lambda"), "sse", "n_scored", "n_missing")
+    saver = saver or _DefaultSaver(fit_rows.sparkSession)
+    spark = fit_rows.sparkSession
+    movie, user, *rest = keys
+    mu, n_fit = fit_rows.agg(F.avg(label), F.count(F.lit(1))).first()
+    value = (F.col(label) - F.lit(mu or 0.0)).cast("double")
+    movies = saver.save(fit_rows.groupBy(F.col(movie).alias("_key")).agg(
+        F.sum(value).alias("_s"), F.count(F.lit(1)).cast("double").alias("_n")), f"{name}_{movie}")
+    part = lambda rows, fit: rows.select(movie, F.col(user).alias("_user"), value.alias("_value"), F.lit(fit).alias("_fit"), *rest)
+    rows = part(fit_rows, True).unionByName(part(score_rows, False))
+    crowds = (n_fit + score_rows.count()) // CROWD_ROWS + 1
+    known = rows.join(movies, F.col(movie).eqNullSafe(F.col("_key")), "left").drop(movie, "_key")
+    kinds = "".join(f"`{key}` {fit_rows.schema[key].dataType.simpleString()}, " for key in rest)
+    sums = known.withColumn("_crowd", F.pmod(F.xxhash64("_user"), F.lit(crowds))).groupBy("_crowd").applyInArrow(
+        crowd_sums([float(lam) for lam in lambdas], rest), f"{kinds}_l int, {', '.join(f'{c} {t}' for c, t in SUMS.items())}")
+    cells = saver.save(sums.groupBy(*rest, "_l").agg(*[F.sum(c).alias(c) for c in SUMS]), f"{name}_sums")
+
+    lams = spark.createDataFrame([(i, float(lam)) for i, lam in enumerate(lambdas)], "_l int, lambda double")
+    cells = cells.join(F.broadcast(lams), "_l").withColumn("_c", F.lit(0.0))
+    errors = [(F.sum("n_one"), F.sum("e_one")), (F.sum("n_two"), F.sum("e_two"))]
+    scored = [cells.groupBy("_l").agg(F.lit(k).alias("k"), F.sum("n_score").alias("_all"), n.alias("n_scored"), sse.alias("sse"))
+              for k, (n, sse) in enumerate(errors, start=1)]
+    for k, key in enumerate(rest, start=3):
+        # _c: the sum of the effects after the user's, NULL once a key value was not fitted
+        effect = cells.where("n_fit > 0").groupBy(F.col(key).alias("_key"), F.col("_l").alias("_el")).agg(
+            (F.sum(F.col("s_fit") - F.col("n_fit") * F.col("_c")) / (F.sum("n_fit") + F.first("lambda"))).alias("_b"))
+        effect = saver.save(effect, f"{name}_{key}")
+        cells = cells.join(effect, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_l") == F.col("_el")), "left").withColumn(
+            "_c", F.col("_c") + F.col("_b")).drop("_key", "_el", "_b")
+        scored.append(cells.groupBy("_l").agg(
+            F.lit(k).alias("k"), F.sum("n_score").alias("_all"), F.sum(F.when(F.col("_c").isNotNull(), F.col("n_two"))).alias("n_scored"),
+            F.sum(F.col("e_two") - 2 * F.col("_c") * F.col("s_two") + F.col("n_two") * F.col("_c") ** 2).alias("sse")))
+    models = spark.range(1, len(keys) + 1).select(F.col("id").cast("int").alias("k")).crossJoin(lams)
+    count = F.coalesce("n_scored", F.lit(0))
+    return models.join(reduce(DataFrame.unionByName, scored), ["k", "_l"], "left").select(
+        "k", "lambda", F.coalesce("sse", F.lit(0.0)).alias("sse"), count.alias("n_scored"),
+        (F.coalesce("_all", F.lit(0)) - count).alias("n_missing"))
 
 
 def nested_predictions(fit_rows: DataFrame, score_rows: DataFrame, keys: list[str], lambdas: list[float],

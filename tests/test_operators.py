@@ -254,3 +254,32 @@ def test_joint_biases_solve_the_penalized_least_squares(spark, tmp_path):
         assert abs(got_m[k] - b[i]) <= 1e-5 + 1e-3 * abs(b[i])
     for i, k in enumerate(u_ids):
         assert abs(got_u[k] - b[len(m_ids) + i]) <= 1e-5 + 1e-3 * abs(b[len(m_ids) + i])
+
+
+def test_penalty_sweep_of_all_effects_over_several_crowds(spark, monkeypatch):
+    monkeypatch.setattr(effects, "CROWD_ROWS", 60)
+    rng = np.random.default_rng(12)
+    n = 500
+    pdf = pd.DataFrame({
+        "movie_id": rng.integers(1, 12, n), "user_id": rng.integers(1, 40, n), "time_phase": rng.choice(["50er", "90er"], n),
+        "genres": rng.choice(["Drama", "War", None], n), "days_i": rng.choice(["0", "1000", "2000"], n),
+        "rating": rng.choice([0.5, 2.0, 3.0, 4.0, 5.0], n),
+    })
+    fit, score = pdf.iloc[:400].copy(), pdf.iloc[400:].copy()
+    score.iloc[0, 0], score.iloc[1, 1], score.iloc[2, 3] = 99, 99, "Comedy"  # values that the fitted rows lack
+    keys, lams = effects.EFFECT_ORDER, [0.0, 2.5, 9.0]
+    schema = "movie_id long, user_id long, time_phase string, genres string, days_i string, rating double"
+    sweep = effects.sweep_errors(spark.createDataFrame(fit, schema), spark.createDataFrame(score, schema), keys, lams)
+    plan = sweep._jdf.queryExecution().analyzed().toString()
+    assert "zip_with" not in plan and "array_repeat" not in plan
+    found = {(r.k, r["lambda"]): r for r in sweep.collect()}
+    assert len(found) == 15
+    for lam in lams:
+        mu, tables = _sequential_effects(fit, keys, lam)
+        pred = pd.Series(mu, score.index)
+        for k, (key, table) in enumerate(zip(keys, tables), start=1):
+            null = next((b for value, b in table.items() if pd.isna(value)), np.nan)
+            pred = pred + score[key].map(lambda v, t=table, null=null: null if pd.isna(v) else t.get(v, np.nan))
+            row, ok = found[k, lam], pred.notna()
+            assert (row.n_scored, row.n_missing) == (ok.sum(), (~ok).sum())
+            assert row.sse == pytest.approx(((score["rating"][ok] - pred[ok]) ** 2).sum())
