@@ -5,9 +5,12 @@ The model gives a word's probability after the word before it:
     p(word | before) = (count(before, word) + PRIOR * p(word)) / (count(before) + PRIOR)
     p(word) = (count(word) + 1) / (all + distinct + 1)
 
-Words that make up less than 1/65535 of all tokens share one class as the word
-before, so the words told apart there are at most 65535, whatever the size of
-the corpus; their counts are the only table that every task gets.
+Every word counts as a word before.  Those that make up 1/65535 of all tokens
+or more have a number of two bytes; their counts are the only table that every
+task gets.  The others go by their hash.  Nobody needs to look up how often a
+rare word comes before another: since a text's end also stands before its first
+word, the words before are the text's own tokens, so the logarithm of
+count(before) + PRIOR is taken off where the word itself is counted.
 
 One shuffle deals all tokens to shards by their word.  A shard counts its
 training tokens, builds a trie of them and scores all of its tokens with it.
@@ -34,14 +37,15 @@ from starlog.llm.languages import held_out
 from starlog.session import Workspace
 
 PRIOR = 1000.0
-CONTEXTS = 65_535  # frequent words, at most; 0 stands for all others
+CONTEXTS = 65_535  # frequent words, at most; 0 stands for a word that goes by its hash
+HASH_BYTES = 6  # kept of it, to tell the rare words before one word apart
 SLICE_BYTES, SLICE_DOCS = 8_000_000, 60_000
 SHARD_TOKENS = 6_000_000
 STEP = 1 / 2048  # of the quantised log10 probabilities
 END = xxhash.xxh64_intdigest(b" ")  # no word holds a space
 FOUND = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 OF_TEXTS = "row long, size int, learn binary, ids array<long>, lengths array<long>"
-DEALT = f"shard int, {OF_TEXTS}, words binary, counts binary, texts binary, before binary"
+DEALT = f"shard int, {OF_TEXTS}, words binary, counts binary, texts binary, before binary, rare binary"
 SUMS = {"text": np.uint16, "n_known": np.uint32, "base_score": np.float64, "score": np.float32}
 PARTIAL = f"{OF_TEXTS}, " + ", ".join(f"{name} binary" for name in SUMS)
 
@@ -83,18 +87,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Trie:
-    """Quantised log10 probabilities of pairs (word, before), for words and befores numbered from 0."""
+    """Quantised logarithms, none above 0, of pairs (word, before), for words and befores numbered from 0.
 
-    def __init__(self, pairs: np.ndarray, log_p: np.ndarray, words: int):
-        word = (pairs >> 16).astype(np.int64)
+    A pair is one number whose last ``bits`` bits are the word before.
+    """
+
+    def __init__(self, pairs: np.ndarray, log_p: np.ndarray, words: int, bits: int):
+        self.bits = bits
+        word = (pairs >> bits).astype(np.int64)
         self.pointers = RisingSequence(np.r_[0, np.cumsum(np.bincount(word, minlength=words))], len(pairs) + 1)
         # each word's entries rise from where the last word's ended, so the level as a whole rises
-        self.entries = RisingSequence(pairs, words << 16)
+        self.entries = RisingSequence(pairs, words << bits)
         self.codes = mapped(np.clip(np.round(-log_p / STEP), 0, 65_535).astype(np.uint16))
 
     def log_p(self, pairs: np.ndarray) -> np.ndarray:
         """The stored value of each pair, or NaN."""
-        word = pairs >> 16
+        word = pairs >> self.bits
         start, end = self.pointers[word].astype(np.int64), self.pointers[word + 1].astype(np.int64)
         at = np.full(len(pairs), -1)
         some = np.flatnonzero(start < end)
@@ -123,7 +131,7 @@ def score_texts(docs: DataFrame, learn: Column, workspace: Workspace, id_col: st
     total, distinct = (x or 0 for x in counts.agg(F.sum("count"), F.count("*")).first())
     frequent = counts.where(F.col("count") >= max(1, total / CONTEXTS)).toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
     known = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    often = np.r_[total - frequent["count"].sum(), frequent["count"].to_numpy(np.int64)].astype(float)
+    often = np.r_[0, frequent["count"].to_numpy(np.int64)].astype(float)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, int(size / 5 / SHARD_TOKENS)) * 2
 
@@ -136,23 +144,25 @@ def score_texts(docs: DataFrame, learn: Column, workspace: Workspace, id_col: st
         for part in _slices(batches):
             token, length, hashes = _tokens(part.column(2))
             context = contexts(hashes)
-            before = context[np.r_[len(hashes) - 1, token[:-1]]]
-            spread = np.where(context[token] > 0, before + 1, 0).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            last = np.r_[len(hashes) - 1, token[:-1]]
+            spread = np.where(context[token] > 0, hashes[last], np.uint64(0)) * np.uint64(0x9E3779B97F4A7C15)
             shard = (((hashes[token] + spread) >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard * len(hashes) + token, kind="stable")
             text = np.repeat(np.arange(len(length)), length)[order].astype(np.uint16)
-            token, before, shard = token[order], before[order].astype(np.uint16), shard[order]
+            token, last, shard = token[order], last[order], shard[order]
+            before = context[last].astype(np.uint16)
             cuts = np.searchsorted(shard, np.arange(shards + 1))
             learn = np.packbits(part.column(1).to_numpy(zero_copy_only=False)).tobytes()
             ids, lengths = part.column(0).to_pylist(), length
             for s in np.flatnonzero(np.diff(cuts)).tolist():
                 a, b = cuts[s], cuts[s + 1]
                 word, count = np.unique(token[a:b], return_counts=True)
-                packed = [hashes[word], count.astype(np.uint32), text[a:b], before[a:b]]
+                rare = hashes[last[a:b][before[a:b] == 0]].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+                packed = [hashes[word], count.astype(np.uint32), text[a:b], before[a:b], rare]
                 yield pa.record_batch(
                     [pa.array([s], pa.int32()), pa.array([row], pa.int64()), pa.array([len(length)], pa.int32()), pa.array([learn], pa.binary()),
                      *(pa.array([x], pa.list_(pa.int64())) for x in (ids, lengths)), *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
-                    names=["shard", "row", "size", "learn", "ids", "lengths", "words", "counts", "texts", "before"])
+                    names=["shard", "row", "size", "learn", "ids", "lengths", "words", "counts", "texts", "before", "rare"])
                 ids = lengths = None  # one shard brings them back
             row += len(length)
 
@@ -162,19 +172,25 @@ def score_texts(docs: DataFrame, learn: Column, workspace: Workspace, id_col: st
         learned = np.concatenate([np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n) for x, n in zip(table["learn"], width)]).astype(bool)
         column = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table[name]]
         texts, before = column("texts", np.uint16), np.concatenate(column("before", np.uint16)).astype(np.int64)
+        cut = np.concatenate(column("rare", np.uint8)).reshape(-1, HASH_BYTES)
+        others, place = np.unique(np.pad(cut, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64).ravel(), return_inverse=True)
+        before[before == 0] = len(often) + place
+        bits = int(len(often) + len(others)).bit_length()
         text = np.concatenate([t + f for t, f in zip(texts, first)]).astype(np.int64)
         hashes, place = np.unique(np.concatenate(column("words", np.uint64)), return_inverse=True)
         word = np.repeat(place, np.concatenate(column("counts", np.uint32)))
         context, training = contexts(hashes), learned[text]
         count = np.where(context > 0, often[context], np.bincount(word[training], minlength=len(hashes)))
         single = (count + 1) / (total + distinct + 1)
-        smoothed = lambda pair, n: np.log10((n + PRIOR * single[pair >> 16]) / (often[pair & 65_535] + PRIOR))
-        pair, at = np.unique(word << 16 | before, return_inverse=True)
+        # both parts of a probability over the same total, so that neither is above 1
+        smoothed = lambda pair, n: np.log10((n + PRIOR * single[pair >> bits]) / (total + PRIOR))
+        as_before = np.log10((count + PRIOR) / (total + PRIOR))
+        pair, at = np.unique(word << bits | before, return_inverse=True)
         seen = np.bincount(at[training], minlength=len(pair))
-        trie = Trie(pair[seen > 0], smoothed(pair, seen)[seen > 0], len(hashes))
+        trie = Trie(pair[seen > 0], smoothed(pair, seen)[seen > 0], len(hashes), bits)
         log_p = trie.log_p(pair)
         log_p = np.where(np.isnan(log_p), smoothed(pair, 0), log_p)
-        sums = [np.bincount(text, w, len(learned)) for w in (None, count[word] > 0, np.log10(single)[word], log_p[at])]
+        sums = [np.bincount(text, w, len(learned)) for w in (None, count[word] > 0, np.log10(single)[word], log_p[at] - as_before[word])]
         out = table.select(["row", "size", "learn", "ids", "lengths"])
         some = [np.flatnonzero(sums[0][f:f + n]) for f, n in zip(first, width)]  # texts with a token here
         for name, values in zip(SUMS, [np.concatenate([np.arange(n) for n in width]), *sums[1:]]):

@@ -125,6 +125,17 @@ def test_ngram_scores_equal_the_formula(spark):
         assert (found[i].n_tokens, found[i].n_known) == (len(words), sum(w in training for w in words))
 
 
+def test_rare_words_before_others_are_told_apart(spark, monkeypatch):
+    rows = [(1, "a b " * 300), (2, "c d " * 200), (3, "e b c " * 50), (4, "a d c b e d"), (5, "x b y d")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = []
+    for frequent in (ngrams.CONTEXTS, 4, 1):
+        monkeypatch.setattr(ngrams, "CONTEXTS", frequent)
+        scores.append({r.doc_id: r.score / r.n_tokens for r in ngrams.score_texts(table, F.col("doc_id") < 4, Workspace(spark)).collect()})
+    assert scores[1] == pytest.approx(scores[0], abs=ngrams.STEP)
+    assert scores[2] == pytest.approx(scores[0], abs=ngrams.STEP)
+
+
 @pytest.mark.parametrize("size, universe", [(0, 5), (1, 9), (3000, 4000), (3000, 10 ** 12)])
 def test_rising_sequence_finds_successors(size, universe):
     draw = np.random.default_rng(size)
