@@ -5,8 +5,7 @@ rating is on the half-star scale.  Among usable rows of one (user, movie)
 the greatest ts wins, then the greatest rating; exact repeats collapse.
 
 The de-duplication is a single hash aggregate over a packed long (see
-``pack_latest``), so it combines map-side and shuffles at most one row per
-pair and partition; it never gathers a key's rows into one task.
+``pack_latest``); it holds one row per pair and never sorts.
 """
 
 from __future__ import annotations
@@ -41,8 +40,13 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
-    """The cleaned rating table: usable rows, one latest rating per pair."""
-    return latest_per_pair(usable_rows(ratings.select(*RATING_COLUMNS)))
+    """The cleaned rating table: usable rows, one latest rating per pair.
+
+    Rows are dealt by user, which serves the pairs as well.  Written like this,
+    a user's rows lie in one file, and later sums by user combine before they
+    are shuffled.
+    """
+    return latest_per_pair(usable_rows(ratings.select(*RATING_COLUMNS)).repartition("user_id"))
 
 
 def invalid_reason():

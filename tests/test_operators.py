@@ -12,6 +12,7 @@ import zipfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starlog.operators import cleaning, effects, merge, profile
 from starlog.sources import lines as L
@@ -37,6 +38,18 @@ def test_usable_ratings_keeps_latest_valid_rating_per_pair(spark):
     assert got == [(1, 10, 3.0, 200), (1, 11, 4.5, 300), (4, 10, 5.0, 50), (5, 10, 1.0, 10)]
 
 
+def test_usable_ratings_of_a_user_lie_together(spark):
+    rows = spark.range(1000).selectExpr("id % 100 AS user_id", "id AS movie_id", "4.0D AS rating", "id + 1 AS ts").repartition(5)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        places = cleaning.usable_ratings(rows).select("user_id", F.spark_partition_id().alias("place")).distinct().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(places) == 100 and len({r.place for r in places}) > 1
+
+
 def test_rating_lines_parse_or_quarantine_every_line(spark):
     # made-up delivery lines, including damaged ones
     lines = [
