@@ -98,7 +98,8 @@ def rating_features(ratings: DataFrame, catalog: DataFrame,
     users = first_rating(ratings, "user_id").select("user_id", F.col("first_ts").alias("_user_ts"))
     if saver is not None:
         movies, users = saver.save(movies, "movie_facts"), saver.save(users, "user_origins")
-    rows = ratings.join(movies, "movie_id", "left").join(users, "user_id", "left").select(
+    # users first: that join moves the rows, which do not carry the texts of their movies yet
+    rows = ratings.join(users, "user_id", "left").join(movies, "movie_id", "left").select(
         "*", elapsed_days(F.col("ts"), F.col("_movie_ts")).alias("movie_age_days"),
         elapsed_days(F.col("ts"), F.col("_user_ts")).alias("user_age_days"))
     return rows.select(

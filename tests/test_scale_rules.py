@@ -78,6 +78,13 @@ def test_a_blockbuster_is_split_in_the_feature_join(spark):
         assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_of_movies_are_joined_last(spark):
+    ratings = spark.createDataFrame([(1, 1, 4.0, 10)], RATINGS)
+    catalog = spark.createDataFrame([(1, "A (1999)", "Drama")], "movie_id bigint, title string, genres string")
+    plan = rating_features(ratings, catalog, saver=Workspace(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "movie_id" in next(line for line in plan.splitlines() if "Join" in line)
+
+
 def test_only_one_carriage_return_is_dropped(spark):
     lines = spark.createDataFrame([("f", 1, "1::A (1999)::Drama\r\r"), ("f", 2, "2::B (1999)::Drama\r")],
                                   "file_name string, line_no bigint, line string")
