@@ -18,6 +18,10 @@ the real table sizes: effect tables of fixed small keys (release phase, age
 bucket) are broadcast, while genre, user and movie tables, which grow with
 the data, are left to AQE to broadcast or shuffle by their measured size.
 
+After movies and users, the remaining keys take few values together.  What the
+rows leave over is then summed once for each combination of them, and the
+remaining effects are fitted on these sums; no residuals of rows are stored.
+
 The same code fits many penalties at once: with a list of L lambdas each
 row carries its residuals as one array of L values, every effect table holds
 an array ``b`` of L effects, and residual updates are one ``zip_with``.
@@ -32,8 +36,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EFFECT_ORDER = ["movie_id", "user_id", "time_phase", "genres", "days_i"]
@@ -52,6 +55,8 @@ MODEL_LABELS = [
 # so their table is left to Spark's size-checked broadcast (the saved table's
 # file size and AQE runtime statistics), with a shuffle join beyond it.
 SMALL_KEYS = {"time_phase", "days_i"}
+# Keys with so many values that rows are not summed over their combinations.
+ID_KEYS = {"movie_id", "user_id"}
 
 # Ratings of the users that a sweep looks at together, on average.
 CROWD_ROWS = 500_000
@@ -81,14 +86,6 @@ def _attach(rows: DataFrame, effect: DataFrame, key: str, alias: str) -> DataFra
     return rows.join(eff, rows[key].eqNullSafe(eff["_key"]), "left").drop("_key")
 
 
-def _minus(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x - y)
-
-
-def _plus(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
-
-
 class _DefaultSaver:
     def __init__(self, spark):
         from starlog.session import Workspace
@@ -99,14 +96,14 @@ class _DefaultSaver:
 
 
 def shrunken_sums(rows: DataFrame, key: str, lambdas: list[float]) -> DataFrame:
-    """key, n, b: per key value, b[l] = sum(_r[l]) / (n + lambdas[l]).
+    """key, n, b: per key value, b[l] = sum(_r[l]) / (n + lambdas[l]), with n the sum of ``_n``.
 
     One grouped aggregate with a count and one sum per penalty, read straight
     from the residual array: partial sums are combined map-side, so the
     shuffle carries one row per key and task whatever the number of rows.
     """
     agg = rows.groupBy(F.col(key).alias("key")).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("_n").alias("n"),
         *[F.sum(F.col("_r")[l]).alias(f"_s{l}") for l in range(len(lambdas))],
     )
     return agg.select(
@@ -126,21 +123,19 @@ def fit_effects(rows: DataFrame, keys: list[str], lambdas: list[float], mu: floa
     n_l = len(lambdas)
     current = rows.select(
         *sorted(set(keys) | {label}),
-        F.array_repeat((F.col(label) - F.lit(mu or 0.0)).cast("double"), n_l).alias("_r"),
+        F.array_repeat((F.col(label) - F.lit(mu or 0.0)).cast("double"), n_l).alias("_r"), F.lit(1).cast("long").alias("_n"),
     )
     effects: list[DataFrame] = []
-    cached: list[DataFrame] = []
+    summed = False
     for j, key in enumerate(keys):
         if j > 0:
             current = _attach(current, effects[j - 1], keys[j - 1], "_bprev")
-            current = current.withColumn("_r", _minus(F.col("_r"), F.col("_bprev"))).drop("_bprev")
-            if keys[j - 1] not in SMALL_KEYS:
-                # the residuals after a large-key join are reused by every later step
-                current = current.persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(current)
+            current = current.withColumn("_r", F.zip_with("_r", "_bprev", lambda r, b: r - F.col("_n") * b)).drop("_bprev")
+        if not summed and not ID_KEYS & set(keys[j:]):
+            sums = current.groupBy(*keys[j:]).agg(F.sum("_n").alias("_n"), *[F.sum(F.col("_r")[l]).alias(f"_s{l}") for l in range(n_l)])
+            current = saver.save(sums.select(*keys[j:], "_n", F.array(*[f"_s{l}" for l in range(n_l)]).alias("_r")), f"{name}_{j}_sums")
+            summed = True
         effects.append(saver.save(shrunken_sums(current, key, lambdas), f"{name}_{j}_{key}"))
-    for df in cached:
-        df.unpersist()
     return effects
 
 
@@ -161,8 +156,8 @@ class AdditiveModel:
         self.label = label
 
     def fit(self, rows: DataFrame, saver=None, name: str = "effect") -> "FittedAdditive":
-        mu = global_mean(rows, self.label)
-        n = rows.count() if mu is not None else 0
+        mu, n = rows.agg(F.avg(self.label), F.count(F.lit(1))).first()
+        n = n if mu is not None else 0
         effects = fit_effects(rows, self.keys, [self.lam], mu, self.label, saver, name)
         return FittedAdditive(self.keys, self.lam, mu, n, effects)
 
@@ -199,12 +194,23 @@ class FittedAdditive:
         return out
 
 
-def _numbered(column: pa.ChunkedArray) -> tuple[np.ndarray, int]:
+def numbered(column: pa.ChunkedArray) -> tuple[np.ndarray, int]:
     """Each row's value as a number from 0, NULL being a value of its own, and how many values there are."""
     coded = column.combine_chunks().dictionary_encode("encode")
     return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
 
 
+def grouped(rows: pa.Table, keys: list[str]) -> tuple[np.ndarray, pa.Table]:
+    """Each row's group of equal ``keys`` as a number from 0, and the keys of each group."""
+    group = np.zeros(rows.num_rows, np.int64)
+    for key in keys:
+        number, values = numbered(rows[key])
+        group = group * values + number
+    _, first, group = np.unique(group, return_index=True, return_inverse=True)
+    # without keys, a table of no columns would lose the one group
+    return group, rows.select(keys or rows.column_names[:1]).take(pa.array(first))
+
+
 def crowd_sums(lambdas: list[float], rest: list[str]):
     """What the effects after the second one and all errors need to know of one crowd of users.
 
@@ -216,18 +222,13 @@ def crowd_sums(lambdas: list[float], rest: list[str]):
     def run(rows: pa.Table) -> pa.Table:
         column = lambda name: rows[name].to_numpy()
         fit, value, s, n = column("_fit").astype(bool), column("_value"), column("_s").astype(float), column("_n").astype(float)
-        user, users = _numbered(rows["_user"])
-        group = np.zeros(len(value), np.int64)
-        for key in rest:
-            number, values = _numbered(rows[key])
-            group = group * values + number
-        _, first, group = np.unique(group, return_index=True, return_inverse=True)
-        groups = rows.select(rest).take(pa.array(first))
+        user, users = numbered(rows["_user"])
+        group, groups = grouped(rows, rest)
         rated = np.bincount(user[fit], minlength=users)
         one = ~fit & ~np.isnan(n)
         two = one & (rated[user] > 0)
-        count = lambda mask: np.bincount(group[mask], minlength=len(first))
-        total = lambda mask, x: np.bincount(group[mask], x[mask], len(first))
+        count = lambda mask: np.bincount(group[mask], minlength=len(groups))
+        total = lambda mask, x: np.bincount(group[mask], x[mask], len(groups)).astype(float)  # of no rows, whole numbers
         counts = [count(fit), count(~fit), count(one), count(two)]
         parts = []
         for i, lam in enumerate(lambdas):
@@ -235,7 +236,7 @@ def crowd_sums(lambdas: list[float], rest: list[str]):
             effect = np.bincount(user[fit], left[fit], users) / np.where(rated > 0, rated + lam, 1)
             rest_of = left - effect[user]
             sums = [total(fit, rest_of), total(one, left ** 2), total(two, rest_of), total(two, rest_of ** 2)]
-            parts.append(pa.table([*(groups[key] for key in rest), pa.array(np.full(len(first), i, np.int32)), *counts, *sums],
+            parts.append(pa.table([*(groups[key] for key in rest), pa.array(np.full(len(groups), i, np.int32)), *counts, *sums],
                                   names=[*rest, "_l", *SUMS]))
         return pa.concat_tables(parts)
 

@@ -50,6 +50,14 @@ def test_usable_ratings_of_a_user_lie_together(spark):
     assert len(places) == 100 and len({r.place for r in places}) > 1
 
 
+def test_fitted_effects_store_no_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 7, i % 5, "ab"[i % 2], "xyz"[i % 3], "1000", float(i % 4)) for i in range(60)],
+                                 "movie_id long, user_id long, time_phase string, genres string, days_i string, rating double")
+    monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("rows were stored"))
+    found = effects.fit_effects(rows, effects.EFFECT_ORDER, [1.0, 5.0], 1.5)
+    assert [sum(r.n for r in table.collect()) for table in found] == [60] * 5
+
+
 def test_rating_lines_parse_or_quarantine_every_line(spark):
     # made-up delivery lines, including damaged ones
     lines = [
