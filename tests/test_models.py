@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starlog.operators import backtest
 from starlog.operators import recommend as rec
 from starlog.operators.backtest import yearly_errors
 from starlog.plans import combined, factorization, ingest, modelling, profiling
@@ -55,7 +56,9 @@ def test_popular_unseen_movies_equal_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
-def test_yearly_errors_equal_separate_fits(spark):
+@pytest.mark.parametrize("crowd_rows", [500_000, 20])
+def test_yearly_errors_equal_separate_fits(spark, monkeypatch, crowd_rows):
+    monkeypatch.setattr(backtest, "CROWD_ROWS", crowd_rows)
     draw = np.random.default_rng(3)
     keys = ["movie_id", "user_id", "time_phase", "genres", "days_i"]
     rows = [(float(draw.integers(1, 11)) / 2, int(draw.integers(0, 6 + y)), int(draw.integers(0, 9 + y)), ["70er", None][draw.integers(2)],
