@@ -277,6 +277,24 @@ def test_joint_biases_solve_the_penalized_least_squares(spark, tmp_path):
         assert abs(got_u[k] - b[len(m_ids) + i]) <= 1e-5 + 1e-3 * abs(b[len(m_ids) + i])
 
 
+def test_joint_biases_of_movies_with_the_same_users_need_few_passes(spark, tmp_path):
+    from starlog.operators.joint import fit_joint_biases
+    from starlog.session import Workspace
+
+    rng = np.random.default_rng(3)
+    size, lam = 60, 0.5
+    user, movie = np.nonzero(rng.random((size, size)) < 0.9)
+    rating = np.clip(np.round(6 - movie / 15 - user / 20 + rng.normal(0, 0.5, len(user))), 1, 5)
+    rows = spark.createDataFrame(pd.DataFrame({"user_id": user, "movie_id": movie, "rating": rating}))
+    _, movies, users, passes = fit_joint_biases(rows, lam, Workspace(spark, root=str(tmp_path), name="joint"))
+    x = np.zeros((len(user), 2 * size))
+    x[np.arange(len(user)), movie] = x[np.arange(len(user)), size + user] = 1
+    b = np.linalg.solve(x.T @ x + lam * np.eye(2 * size), x.T @ (rating - rating.mean()))
+    got = {r["id"]: r["b"] for r in movies.collect()} | {size + r["id"]: r["b"] for r in users.collect()}
+    assert max(abs(got[i] - b[i]) for i in range(2 * size)) <= 5e-6
+    assert passes <= 20
+
+
 def test_penalty_sweep_of_all_effects_over_several_crowds(spark, monkeypatch):
     monkeypatch.setattr(effects, "CROWD_ROWS", 60)
     rng = np.random.default_rng(12)
