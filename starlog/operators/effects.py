@@ -33,6 +33,7 @@ without such arrays.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -267,12 +268,20 @@ def sweep_errors(fit_rows: DataFrame, score_rows: DataFrame, keys: list[str],
         F.sum(value).alias("_s"), F.count(F.lit(1)).cast("double").alias("_n")), f"{name}_{movie}")
     part = lambda rows, fit: rows.select(movie, F.col(user).alias("_user"), value.alias("_value"), F.lit(fit).alias("_fit"), *rest)
     rows = part(fit_rows, True).unionByName(part(score_rows, False))
+    number, named = [], lambda table: table
+    if rest:
+        # texts of further keys stay behind: a row takes the number of its combination along
+        number = ["_cell"]
+        cell = saver.save(rows.select(*[F.col(key).alias(f"_of_{key}") for key in rest]).distinct().withColumn(
+            "_cell", F.monotonically_increasing_id()), f"{name}_cells")
+        rows = rows.join(cell, reduce(and_, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in rest])).drop(*rest, *[f"_of_{key}" for key in rest])
+        named = lambda table: table.join(cell.withColumnsRenamed({f"_of_{key}": key for key in rest}), "_cell").drop("_cell")
     crowds = (n_fit + score_rows.count()) // CROWD_ROWS + 1
     known = rows.join(movies, F.col(movie).eqNullSafe(F.col("_key")), "left").drop(movie, "_key")
-    kinds = "".join(f"`{key}` {fit_rows.schema[key].dataType.simpleString()}, " for key in rest)
     sums = known.withColumn("_crowd", F.pmod(F.xxhash64("_user"), F.lit(crowds))).groupBy("_crowd").applyInArrow(
-        crowd_sums([float(lam) for lam in lambdas], rest), f"{kinds}_l int, {', '.join(f'{c} {t}' for c, t in SUMS.items())}")
-    cells = saver.save(sums.groupBy(*rest, "_l").agg(*[F.sum(c).alias(c) for c in SUMS]), f"{name}_sums")
+        crowd_sums([float(lam) for lam in lambdas], number),
+        ", ".join([*(f"{c} long" for c in number), "_l int", *(f"{c} {t}" for c, t in SUMS.items())]))
+    cells = saver.save(named(sums.groupBy(*number, "_l").agg(*[F.sum(c).alias(c) for c in SUMS])), f"{name}_sums")
 
     lams = spark.createDataFrame([(i, float(lam)) for i, lam in enumerate(lambdas)], "_l int, lambda double")
     cells = cells.join(F.broadcast(lams), "_l").withColumn("_c", F.lit(0.0))

@@ -37,9 +37,12 @@ class Job:
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
 
-    def _memo(self, name: str, build) -> DataFrame:
+    def _memo(self, name: str, build, steps: tuple[str, ...] = ()) -> DataFrame:
+        """The table ``name``, built on first use; ``steps`` are tables that only its building reads."""
         if name not in self._cache:
             self._cache[name] = self.ws.save(build(), name)
+            for step in steps:
+                self.ws.drop(step)
         return self._cache[name]
 
     def usable(self) -> DataFrame:
@@ -73,7 +76,7 @@ class Job:
         return self._memo("validation_split", lambda: covered_holdout(
             self.usable(), "rating", ["user_id", "movie_id"], ["user_id", "movie_id"],
             VALIDATION_FRACTION, VALIDATION_SEED, saver=self.ws, name="validation",
-        ))
+        ), ("validation_flagged",))
 
     def dev(self) -> DataFrame:
         return self.validation_split().filter(F.col("split") != "holdout").drop("split")
@@ -89,7 +92,7 @@ class Job:
             dev = self.ws.save(self.dev().join(genres, "movie_id", "left").select("user_id", "movie_id", "rating", "ts", "genres"), "dev_genres")
             return covered_holdout(dev, "rating", ["user_id", "movie_id"], ["user_id", "movie_id", "genres"],
                                    TUNING_FRACTION, TUNING_SEED, saver=self.ws, name="tuning")
-        return self._memo("tuning_split", build)
+        return self._memo("tuning_split", build, ("dev_genres", "tuning_flagged"))
 
     def validation_model_rows(self) -> tuple[DataFrame, DataFrame]:
         """(fit rows, score rows) with genres, time_phase and days_i.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -131,3 +132,55 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 def test_box_statistics_by_phase_join_no_ages(spark, data_dir):
     plan = profiling.box_stats_by_phase(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "first_ts" not in plan and "user_origins" not in plan
+
+
+@pytest.fixture(scope="module")
+def small_log(spark, tmp_path_factory):
+    """Ratings and a catalogue made up for the tests below; one movie is not in the catalogue."""
+    draw = np.random.default_rng(8)
+    ratings = [(u, m, float(draw.integers(1, 11)) / 2, int(draw.integers(10 ** 9, 10 ** 9 + 10 ** 8)))
+               for u in range(30) for m in range(20) if draw.random() < 0.7]
+    movies = [(m, f"Movie {m} ({1950 + 3 * m})", ["Drama", "War|Drama", "Comedy"][m % 3]) for m in range(19)]
+    return write_tables(spark, tmp_path_factory.mktemp("tables") / "log", ratings=ratings, movie_catalog=movies)
+
+
+def test_tables_that_only_a_split_reads_go_once_it_is_written(spark, small_log, tmp_path):
+    job = Job(spark, small_log, workspace=Workspace(spark, root=str(tmp_path)))
+    n = job.tuning_split().count()
+    assert n == job.dev().count() > 0
+    left = set(os.listdir(job.ws.root))
+    assert {"usable_ratings", "validation_split", "tuning_split"} <= left
+    assert not left & {"validation_flagged", "dev_genres", "tuning_flagged"}
+    os.mkdir(job.ws.path("foreign"))
+    job.ws.drop("foreign")
+    assert os.path.isdir(job.ws.path("foreign"))
+
+
+def test_shuffle_files_go_with_the_query_that_wrote_them(spark, tmp_path):
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    files = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    shuffled = lambda: {name for name in files().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    rows.write.parquet(f"{tmp_path}/first")
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert len(rows.collect()) == len(rows.collect()) == 7
+
+
+def test_refit_without_the_tuning_holdout_learns_from_the_same_rows(spark, small_log, monkeypatch):
+    seen = {}
+    board = modelling.leaderboard
+    def spy(job, lambdas, fit, name):
+        seen[name] = (job, fit)
+        return board(job, lambdas, fit, name)
+    monkeypatch.setattr(modelling, "leaderboard", spy)
+    found = modelling.leaderboard_by_refit_rows(spark, small_log)
+    assert found.count() == 12
+    job, kept = seen["leaderboard_train_returned"]
+    _, dev = seen["leaderboard_dev"]
+    pairs = job.tuning_split().where("split != 'holdout'").select("user_id", "movie_id")
+    expected = dev.join(pairs, ["user_id", "movie_id"], "left_semi").select(*kept.columns)
+    assert kept.count() == expected.count() > 0
+    assert kept.exceptAll(expected).count() == 0
