@@ -32,6 +32,7 @@ without such arrays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -114,16 +115,20 @@ def shrunken_sums(rows: DataFrame, key: str, lambdas: list[float]) -> DataFrame:
 
 
 def fit_effects(rows: DataFrame, keys: list[str], lambdas: list[float], mu: float | None,
-                label: str = "rating", saver=None, name: str = "effect") -> list[DataFrame]:
+                label: str = "rating", saver=None, name: str = "effect",
+                describe: Callable[[DataFrame], DataFrame] | None = None) -> list[DataFrame]:
     """Fit the sequential effects for every penalty in ``lambdas``.
 
     Returns one table per key with columns key, n, b (array of L effects);
-    without rows, and so without a mean, the tables are empty.
+    without rows, and so without a mean, the tables are empty.  ``describe``
+    adds the keys other than movies and users to rows that lack them; it is
+    called when the effects of movies and users are known, so that their
+    steps need not carry these keys along.
     """
     saver = saver or _DefaultSaver(rows.sparkSession)
     n_l = len(lambdas)
     current = rows.select(
-        *sorted(set(keys) | {label}),
+        *(rows.columns if describe else sorted(set(keys) | {label})),
         F.array_repeat((F.col(label) - F.lit(mu or 0.0)).cast("double"), n_l).alias("_r"), F.lit(1).cast("long").alias("_n"),
     )
     effects: list[DataFrame] = []
@@ -133,6 +138,7 @@ def fit_effects(rows: DataFrame, keys: list[str], lambdas: list[float], mu: floa
             current = _attach(current, effects[j - 1], keys[j - 1], "_bprev")
             current = current.withColumn("_r", F.zip_with("_r", "_bprev", lambda r, b: r - F.col("_n") * b)).drop("_bprev")
         if not summed and not ID_KEYS & set(keys[j:]):
+            current = describe(current) if describe else current
             sums = current.groupBy(*keys[j:]).agg(F.sum("_n").alias("_n"), *[F.sum(F.col("_r")[l]).alias(f"_s{l}") for l in range(n_l)])
             current = saver.save(sums.select(*keys[j:], "_n", F.array(*[f"_s{l}" for l in range(n_l)]).alias("_r")), f"{name}_{j}_sums")
             summed = True
@@ -156,10 +162,11 @@ class AdditiveModel:
         self.lam = float(lam)
         self.label = label
 
-    def fit(self, rows: DataFrame, saver=None, name: str = "effect") -> "FittedAdditive":
+    def fit(self, rows: DataFrame, saver=None, name: str = "effect",
+            describe: Callable[[DataFrame], DataFrame] | None = None) -> "FittedAdditive":
         mu, n = rows.agg(F.avg(self.label), F.count(F.lit(1))).first()
         n = n if mu is not None else 0
-        effects = fit_effects(rows, self.keys, [self.lam], mu, self.label, saver, name)
+        effects = fit_effects(rows, self.keys, [self.lam], mu, self.label, saver, name, describe)
         return FittedAdditive(self.keys, self.lam, mu, n, effects)
 
 

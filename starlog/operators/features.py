@@ -121,13 +121,18 @@ def model_features(rows: DataFrame, catalog: DataFrame, movie_origins: DataFrame
     A ``saver`` writes the facts about movies first, under ``name``, so that
     AQE can split the join of a very popular movie.
     """
-    attrs = catalog_attributes(catalog).select("movie_id", "genres", "time_phase")
-    movies = attrs.join(movie_origins.select("movie_id", F.col("first_ts").alias("_first_ts")), "movie_id", "full")
+    movies = movie_facts(catalog, movie_origins)
     if saver is not None:
         movies = saver.save(movies, name)
     return with_movie_facts(rows, movies)
 
 
+def movie_facts(catalog: DataFrame, movie_origins: DataFrame) -> DataFrame:
+    """movie_id, genres, time_phase and the first ts of each catalogued or rated movie."""
+    attrs = catalog_attributes(catalog).select("movie_id", "genres", "time_phase")
+    return attrs.join(movie_origins.select("movie_id", F.col("first_ts").alias("_first_ts")), "movie_id", "full")
+
+
 def with_movie_facts(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows (movie_id, ts, ...) plus genres, time_phase and days_i from a table of movies with their first ts."""
     out = rows.join(movies, "movie_id", "left")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.operators.cleaning import usable_ratings
-from starlog.operators.features import catalog_attributes, first_rating, model_features, rating_features
+from starlog.operators.features import (
+    catalog_attributes, first_rating, model_features, movie_facts, rating_features, with_movie_facts,
+)
 from starlog.operators.split import covered_holdout
 from starlog.session import Workspace
 from starlog.sources import tables
@@ -56,6 +58,16 @@ class Job:
         """The modelling feature table of every usable rating."""
         return self._memo("rating_features", lambda: rating_features(self.usable(), self.catalog(), saver=self.ws))
 
+    def age_counts(self) -> DataFrame:
+        """days_i, days_u, rating, n: how often each rating was given at each age of movie and user.
+
+        The rows with their ages are counted as they are joined, and not written.
+        """
+        def build():
+            rows = rating_features(self.usable(), self.catalog(), saver=self.ws)
+            return rows.groupBy("days_i", "days_u", "rating").agg(F.count(F.lit(1)).alias("n"))
+        return self._memo("age_counts", build)
+
     def catalogued(self) -> DataFrame:
         """Usable ratings with genres, years and time_phase; not written, for jobs that read them once."""
         ratings = self._cache.get("usable_ratings", usable_ratings(self.table("ratings")))
@@ -94,6 +106,10 @@ class Job:
                                    TUNING_FRACTION, TUNING_SEED, saver=self.ws, name="tuning")
         return self._memo("tuning_split", build, ("dev_genres", "tuning_flagged"))
 
+    def described(self, rows: DataFrame) -> DataFrame:
+        """Rows (movie_id, ts, ...) plus genres, time_phase and days_i, as in ``validation_model_rows``; not written."""
+        return with_movie_facts(rows, self._memo("dev_movies", lambda: movie_facts(self.catalog(), first_rating(self.dev(), "movie_id"))))
+
     def validation_model_rows(self) -> tuple[DataFrame, DataFrame]:
         """(fit rows, score rows) with genres, time_phase and days_i.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starlog.functions.hashing import hash_fold
 from starlog.operators.effects import (
-    EFFECT_ORDER, MODEL_LABELS, AdditiveModel, global_mean, lambda_grid, sweep_errors,
+    EFFECT_ORDER, ID_KEYS, MODEL_LABELS, AdditiveModel, global_mean, lambda_grid, sweep_errors,
 )
 from starlog.operators.features import first_rating, model_features
 from starlog.operators.metrics import rmse
@@ -27,8 +27,9 @@ def holdout_predictions(job: Job, n_effects: int, lam: float) -> DataFrame:
     if n_effects == 0:
         mu = global_mean(job.dev())
         return job.holdout().select("user_id", "movie_id", "rating", F.lit(mu).cast("double").alias("pred"))
-    fit, score = job.validation_model_rows()
-    model = AdditiveModel(EFFECT_ORDER[:n_effects], lam).fit(fit, saver=job.ws, name=f"m{n_effects}")
+    keys = EFFECT_ORDER[:n_effects]
+    model = AdditiveModel(keys, lam).fit(job.dev(), saver=job.ws, name=f"m{n_effects}", describe=job.described)
+    score = job.holdout() if ID_KEYS.issuperset(keys) else job.described(job.holdout())
     return model.transform(score).select(*PRED_COLUMNS)
 
 
@@ -140,8 +141,7 @@ def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
 def additive_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The full five-effect model (lambda 5) fitted on development rows, as one table."""
     job = Job(spark, folder, "additive_effects")
-    fit, _ = job.validation_model_rows()
-    model = AdditiveModel(EFFECT_ORDER, DEFAULT_LAMBDAS[4]).fit(fit, saver=job.ws, name="full")
+    model = AdditiveModel(EFFECT_ORDER, DEFAULT_LAMBDAS[4]).fit(job.dev(), saver=job.ws, name="full", describe=job.described)
     return job.ws.save(model.effect_table(), "additive_effects")
 
 

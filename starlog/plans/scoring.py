@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.operators.effects import EFFECT_ORDER, AdditiveModel, FittedAdditive
-from starlog.operators.features import first_rating, model_features, with_movie_facts
+from starlog.operators.features import first_rating, movie_facts, with_movie_facts
 from starlog.plans.common import Job
 
 
@@ -56,11 +56,10 @@ def score_requests(job: Job, ratings: DataFrame, catalog: DataFrame) -> tuple[Fi
 
     A request's features are those of a rating given at the time it was made.
     """
-    origins = first_rating(ratings, "movie_id")
-    fit_rows = job.ws.save(model_features(ratings, catalog, origins, job.ws, "movie_facts"), "fit_rows")
-    model = AdditiveModel(EFFECT_ORDER, 5.0).fit(fit_rows, saver=job.ws, name="full")
+    movies = job.ws.save(movie_facts(catalog, first_rating(ratings, "movie_id")), "movie_facts")
+    model = AdditiveModel(EFFECT_ORDER, 5.0).fit(ratings, saver=job.ws, name="full", describe=lambda rows: with_movie_facts(rows, movies))
     requests = job.table("score_requests").withColumn("ts", F.unix_seconds("requested_at"))
-    preds = model.transform(with_movie_facts(requests, job.ws.load("movie_facts")))
+    preds = model.transform(with_movie_facts(requests, movies))
     return model, preds.select("request_id", "user_id", "movie_id", "pred")
 
 
