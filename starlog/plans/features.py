@@ -62,11 +62,11 @@ def rating_features(spark: SparkSession, folder: str) -> DataFrame:
 def count_by_age_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per movie-age and per user-age bucket, with their share of all ratings."""
     job = Job(spark, folder, "count_by_age_bucket")
-    f = job.features()
-    total = f.count()
+    counts = job.age_counts()
+    total = counts.agg(F.sum("n")).first()[0]
     parts = []
     for dim in ("days_i", "days_u"):
-        parts.append(f.groupBy(F.col(dim).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counts.groupBy(F.col(dim).alias("bucket")).agg(F.sum("n").alias("n"))
                      .select(F.lit(dim).alias("dimension"), "bucket", "n"))
     out = parts[0].unionByName(parts[1])
     return out.withColumn("share", F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double"))
