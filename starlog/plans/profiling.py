@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlog.operators.features import movie_ages, user_ages
-from starlog.operators.profile import box_stats, mean_histogram, top_groups
+from starlog.operators.profile import box_stats, group_means, mean_histogram, top_groups
 from starlog.plans.common import Job
 from starlog.plans.features import feature_ranges
 
@@ -99,23 +99,24 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per written table: name, path and row count.
     """
     job = Job(spark, folder, "profile_report")
-    f = job.features()
     usable = job.usable()
+    ages = job.age_counts()
+    movies = job.ws.save(job.rating_counts(), "movie_rating_counts")
     tables = {
         "column_ranges": feature_ranges(job),
-        "count_by_movie_age": f.groupBy("days_i").agg(F.count(F.lit(1)).alias("n")),
-        "count_by_user_age": f.groupBy("days_u").agg(F.count(F.lit(1)).alias("n")),
-        "mean_by_release_year": f.groupBy("years").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")),
+        "count_by_movie_age": ages.groupBy("days_i").agg(F.sum("n").alias("n")),
+        "count_by_user_age": ages.groupBy("days_u").agg(F.sum("n").alias("n")),
+        "mean_by_release_year": group_means(movies, "years"),
         "user_rating_summary": usable.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")),
         "movie_rating_summary": usable.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")),
         "movie_mean_histogram": _entity_histogram(job, "movie_id"),
         "user_mean_histogram": _entity_histogram(job, "user_id"),
-        "box_stats_by_phase": box_stats(f, "time_phase"),
-        "box_stats_by_movie_age": box_stats(f, "days_i"),
-        "box_stats_by_user_age": box_stats(f, "days_u"),
+        "box_stats_by_phase": box_stats(movies, "time_phase", times="n"),
+        "box_stats_by_movie_age": box_stats(ages, "days_i", times="n"),
+        "box_stats_by_user_age": box_stats(ages, "days_u", times="n"),
         "top_genres": top_genres_of(job),
         "box_stats_top_genres": box_stats_of_top_genres(job),
-        "count_genre_combinations": f.select("genres").distinct().agg(F.count(F.lit(1)).alias("n_genres")),
+        "count_genre_combinations": movies.select("genres").distinct().agg(F.count(F.lit(1)).alias("n_genres")),
     }
     rows = []
     for name, df in tables.items():
